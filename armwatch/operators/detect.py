@@ -107,16 +107,28 @@ def keys_for(rules: list[Rule]) -> list[str]:
     return ["account_id"] if len(rules) == 1 else ["rule_name", "account_id"]
 
 
-def sequence(txns: DataFrame, rules: list[Rule], *, order: str = "arrival", clock: str = "ts_ms",
-             rows_per_chunk: int | None = None) -> KeyedSequence:
-    """The non-neutral rows as balanced per-(rule, account) sequences, deduplicated on seq."""
+def order_columns(order) -> list[str]:
+    """``"arrival"``, ``"event_time"`` or an explicit list of unique sort columns."""
+    if isinstance(order, str):
+        if order not in ORDERS:
+            raise ValueError(f"order must be one of {sorted(ORDERS)} or a list of columns")
+        return ORDERS[order]
+    return list(order)
+
+
+def sequence(txns: DataFrame, rules: list[Rule], *, order="arrival", clock: str = "ts_ms",
+             rows_per_chunk: int | None = None, ids=("seq",)) -> KeyedSequence:
+    """The non-neutral rows as balanced per-(rule, account) sequences.
+
+    Rows repeating ``ids`` are copies and count once.
+    """
     nn = non_neutral_rows(txns, rules, clock)
-    return KeyedSequence(nn, keys_for(rules), ORDERS[order], rows_per_chunk=rows_per_chunk,
-                         dedup=["seq"])
+    return KeyedSequence(nn, keys_for(rules), order_columns(order), rows_per_chunk=rows_per_chunk,
+                         dedup=list(ids))
 
 
-def annotate(txns: DataFrame, rules, *, order: str = "arrival", clock: str = "ts_ms",
-             rows_per_chunk: int | None = None) -> DataFrame:
+def annotate(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
+             rows_per_chunk: int | None = None, ids=("seq",)) -> DataFrame:
     """Non-neutral rows with the previous non-neutral row of the same account.
 
     Adds ``_prev`` (struct of small, clock, zip_code, seq, ts_ms, amount),
@@ -126,9 +138,10 @@ def annotate(txns: DataFrame, rules, *, order: str = "arrival", clock: str = "ts
     rules = collect_rules(rules)
     if any(r.expiry == "stacked" for r in rules):
         raise ValueError("annotate() covers refresh and never; use detect() for stacked")
-    seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk)
+    seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
+    ident = [F.col(c).alias(c) for c in ids]
     prev_value = F.struct(F.col("_small").alias("small"), F.col("_clock").alias("clock"),
-                          F.col("zip_code").alias("zip_code"), F.col("seq").alias("seq"),
+                          F.col("zip_code").alias("zip_code"), *ident,
                           F.col("ts_ms").alias("ts_ms"), F.col("amount").alias("amount"))
     df = seqs.prior(seqs.frame, Prior(last={"_prev": (F.lit(True), prev_value)}))
     prev = F.col("_prev")
@@ -139,17 +152,18 @@ def annotate(txns: DataFrame, rules, *, order: str = "arrival", clock: str = "ts
               .withColumn("_alert", F.col("_large") & F.col("_armed") & _zip_ok(prev["zip_code"], F.col("zip_code"))))
 
 
-def _stacked_alerts(txns: DataFrame, rules: list[Rule], *, order: str, clock: str,
-                    rows_per_chunk: int | None, out_cols: list[str]) -> DataFrame:
-    seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk)
+def _stacked_alerts(txns: DataFrame, rules: list[Rule], *, order, clock: str,
+                    rows_per_chunk: int | None, out_cols: list[str], ids) -> DataFrame:
+    seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
     keys = seqs.keys
     # A row starts a segment when its clock has reached every deadline left by
     # earlier small rows: all of them fire there, so the state is empty again.
     df = seqs.prior(seqs.frame, Prior(maximum={"_small_clock_max": F.when(F.col("_small"), F.col("_clock"))}))
     df = df.withColumn("_start", F.col("_small_clock_max").isNull()
                        | (F.col("_clock") >= F.col("_small_clock_max") + F.col("window_ms")))
-    df = seqs.prior(df, Prior(last={"_seg": (F.col("_start"), F.col("seq"))}))
-    df = df.withColumn("_seg", F.when(F.col("_start"), F.col("seq")).otherwise(F.col("_seg")))
+    position = F.struct(*[F.col(c) for c in seqs.order])
+    df = seqs.prior(df, Prior(last={"_seg": (F.col("_start"), position)}))
+    df = df.withColumn("_seg", F.when(F.col("_start"), position).otherwise(F.col("_seg")))
 
     out_struct = F.struct(*[F.col(c) for c in out_cols])
     out_type = df.select(out_struct.alias("o")).schema["o"].dataType
@@ -190,34 +204,34 @@ def _stacked_alerts(txns: DataFrame, rules: list[Rule], *, order: str, clock: st
     return folded.select("a.*")
 
 
-def detect(txns: DataFrame, rules, *, order: str = "arrival", clock: str = "ts_ms",
-           rows_per_chunk: int | None = None) -> DataFrame:
+def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
+           rows_per_chunk: int | None = None, ids=("seq",), columns=None) -> DataFrame:
     """Alerts of one rule or of several rules at once.
 
     ``txns`` has the transaction columns (``seq, account_id, amount, ts_ms,
     zip_code`` and the clock column).  ``rules`` is a :class:`Rule`, a list of
     them or a rule table.  Returns one row per alerting large row with the
-    alert columns; with several rules also ``rule_name``.
+    alert columns (or ``columns``); with several rules also ``rule_name``.
     """
-    if order not in ORDERS:
-        raise ValueError(f"order must be one of {sorted(ORDERS)}")
+    order_columns(order)
     rules = collect_rules(rules)
     multi = len(rules) > 1
-    out_cols = (["rule_name"] if multi else []) + ALERT_COLUMNS
+    alert_cols = list(columns or ALERT_COLUMNS)
+    out_cols = (["rule_name"] if multi else []) + alert_cols
     plain = [r for r in rules if r.expiry != "stacked"]
     stacked = [r for r in rules if r.expiry == "stacked"]
     parts = []
     if plain:
-        a = annotate(txns, plain, order=order, clock=clock, rows_per_chunk=rows_per_chunk)
+        a = annotate(txns, plain, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
         if multi and len(plain) == 1:
             a = a.withColumn("rule_name", F.lit(plain[0].name))
         parts.append(a.filter("_alert").select(*out_cols))
     if stacked:
-        cols = out_cols if (not multi or len(stacked) > 1) else ALERT_COLUMNS
+        cols = out_cols if (not multi or len(stacked) > 1) else alert_cols
         s = _stacked_alerts(txns, stacked, order=order, clock=clock,
-                            rows_per_chunk=rows_per_chunk, out_cols=cols)
+                            rows_per_chunk=rows_per_chunk, out_cols=cols, ids=ids)
         if multi and len(stacked) == 1:
-            s = s.select(F.lit(stacked[0].name).alias("rule_name"), *ALERT_COLUMNS)
+            s = s.select(F.lit(stacked[0].name).alias("rule_name"), *alert_cols)
         parts.append(s.select(*out_cols))
     result = parts[0]
     for p in parts[1:]:

@@ -1,0 +1,145 @@
+"""The detector as a stateful streaming operator.
+
+Rows are grouped by (rule, account) and handed to a pandas function with one
+state struct per group (``applyInPandasWithState``).  Each micro-batch's rows
+of a group are sorted by the order columns and walked one by one, exactly as
+the batch detector's rule states:
+
+``pos``        order position of the last row handled (rows at or before it are
+               repeats and are skipped, so a replayed file adds nothing)
+``armed``      whether the account is armed
+``arm_clock``  clock of the arming small row
+``arm_zip``    its zip code
+``rem``        remembered deadline (stacked)
+``deadlines``  pending deadlines (stacked)
+
+Neutral rows are dropped before the shuffle and never reach the state.  State
+that can no longer alert is removed: an idle account with no pending deadline
+holds nothing worth keeping.  Repeated deliveries are removed upstream with a
+watermark on the arrival clock, so removed state cannot be re-armed by a late
+copy.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from armwatch.operators.detect import collect_rules, non_neutral_rows, order_columns
+from armwatch.schema import ALERT_COLUMNS
+
+# The state function runs on executors; ship this module's code with it so
+# executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("pos", T.ArrayType(T.LongType())),
+    T.StructField("armed", T.BooleanType()),
+    T.StructField("arm_clock", T.LongType()),
+    T.StructField("arm_zip", T.StringType()),
+    T.StructField("rem", T.LongType()),
+    T.StructField("deadlines", T.ArrayType(T.LongType())),
+])
+
+
+def _text(v):
+    return v if isinstance(v, str) else None
+
+
+def walk(rows: pd.DataFrame, state: tuple | None, order: list[str]):
+    """Apply the rule to ``rows`` (one group, any order) from ``state``.
+
+    Returns (alert row indexes, new state or None when nothing is worth
+    keeping).  Shared by the streaming operator and its tests.
+    """
+    if state is None:
+        pos, armed, arm_clock, arm_zip, rem, deadlines = None, False, None, None, None, set()
+    else:
+        pos, armed, arm_clock, arm_zip, rem, deadlines = state
+        pos = tuple(pos) if pos is not None else None
+        deadlines = set(deadlines or [])
+    rows = rows.sort_values(order, kind="mergesort")
+    keys = list(zip(*[rows[c].astype("int64").tolist() for c in order]))
+    smalls = rows["_small"].tolist()
+    clocks = rows["_clock"].astype("int64").tolist()
+    windows = rows["window_ms"].astype("int64").tolist()
+    expiries = rows["expiry"].tolist()
+    match_zips = rows["match_zip"].tolist()
+    zips = rows["zip_code"].tolist()
+    hits = []
+    for i, idx in enumerate(rows.index):
+        key = keys[i]
+        if pos is not None and key <= pos:
+            continue
+        pos = key
+        clock, window, expiry = clocks[i], windows[i], expiries[i]
+        if expiry == "stacked" and deadlines:
+            due = {d for d in deadlines if d <= clock}
+            if due:
+                deadlines -= due
+                armed = False
+                rem = None
+        if smalls[i]:
+            armed, arm_clock, arm_zip = True, clock, _text(zips[i])
+            if expiry == "stacked":
+                rem = clock + window
+                deadlines.add(rem)
+            continue
+        if armed:
+            inside = expiry != "refresh" or (clock - arm_clock) < window
+            zip_now = _text(zips[i])
+            zip_ok = (not match_zips[i]) or (arm_zip is not None and zip_now is not None and arm_zip == zip_now)
+            if inside and zip_ok:
+                hits.append(idx)
+            if expiry == "stacked":
+                deadlines.discard(rem)
+                rem = None
+        armed, arm_clock, arm_zip = False, None, None
+    if not armed and not deadlines:
+        return hits, None
+    return hits, (list(pos), armed, arm_clock, arm_zip, rem, sorted(deadlines))
+
+
+def stream_alerts(stream: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
+                  columns=None) -> DataFrame:
+    """Streaming alerts of one or more rules; ``rule_name`` plus ``columns``.
+
+    ``stream`` must already be free of repeated deliveries (see
+    :func:`armwatch.streaming.jobs.dedup_deliveries`).  Order columns must be
+    integral; within an account they must rise from one micro-batch to the
+    next, as they do when the feed is delivered in arrival order.
+    """
+    rules = collect_rules(rules)
+    order = order_columns(order)
+    cols = list(columns or ALERT_COLUMNS)
+    nn = non_neutral_rows(stream, rules, clock)
+    needed = []
+    for c in ["rule_name", "account_id", *order, "_small", "_clock", "zip_code", "window_ms",
+              "match_zip", "expiry", *cols]:
+        if c not in needed:
+            needed.append(c)
+    src = nn.select(*needed)
+    out_fields = [T.StructField("rule_name", T.StringType())] + [src.schema[c] for c in cols]
+    out_schema = T.StructType(out_fields)
+    out_names = [f.name for f in out_fields]
+
+    def fn(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        prev = tuple(state.get) if state.exists else None
+        hits, new_state = walk(pdf, prev, order)
+        if new_state is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update(new_state)
+        yield pdf.loc[hits, out_names] if hits else pd.DataFrame(
+            {n: pd.Series([], dtype=object) for n in out_names})
+
+    return (src.groupBy("rule_name", "account_id")
+            .applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
