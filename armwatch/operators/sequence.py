@@ -69,11 +69,15 @@ class KeyedSequence:
         self.max_hot_keys = int(max_hot_keys or DEFAULT_MAX_HOT_KEYS)
         self.spark = df.sparkSession
         self.hot = self._hot_keys(df)
+        # Ordinary keys are whole sequences; only hot keys get a chunk column.
+        self.part_cols = self.keys + ([CHUNK] if self.hot is not None else [])
         chunked = self._with_chunks(df)
-        chunked = chunked.repartition(*[F.col(k) for k in self.keys], F.col(CHUNK))
+        chunked = chunked.repartition(*[F.col(k) for k in self.part_cols])
         if dedup:
-            # Copies share the key and the chunk, so this needs no extra shuffle.
-            chunked = chunked.dropDuplicates(self.keys + [CHUNK] + list(dedup))
+            # Copies share the key and the chunk, so this reuses the shuffle.
+            first = Window.partitionBy(*self.part_cols, *dedup).orderBy(*dedup)
+            chunked = (chunked.withColumn("_copy", F.row_number().over(first))
+                       .filter(F.col("_copy") == 1).drop("_copy"))
         self.frame = chunked
 
     # -- hot keys ---------------------------------------------------------
@@ -101,7 +105,7 @@ class KeyedSequence:
 
     def _with_chunks(self, df: DataFrame) -> DataFrame:
         if self.hot is None:
-            return df.withColumn(CHUNK, F.lit(0).cast("long"))
+            return df
         o = F.col(self.order[0]).cast("long")
         joined = df.join(F.broadcast(self.hot), self.keys, "left")
         chunk = F.coalesce(F.floor((o - F.col("_lo")) / F.col("_span")).cast("long"), F.lit(0).cast("long"))
@@ -113,7 +117,7 @@ class KeyedSequence:
 
     def prior(self, df: DataFrame, spec: Prior) -> DataFrame:
         """Add the columns of ``spec`` to ``df`` (which must come from ``frame``)."""
-        within = (Window.partitionBy(*self.keys, CHUNK)
+        within = (Window.partitionBy(*self.part_cols)
                   .orderBy(*self._ordering(spec.reverse))
                   .rowsBetween(Window.unboundedPreceding, -1))
         out = df

@@ -16,14 +16,16 @@ from armwatch.sources.tables import read_basic_feed, read_rules, read_txn_feed
 
 # The same-zip rule as plain SQL over txn_feed (refresh expiry, arrival
 # order): the previous non-neutral row of the account must be small, less than
-# a minute earlier, and in the same non-null zip.
+# a minute earlier, and in the same non-null zip.  NaN is recognised through
+# its text form, which no engine can fold away from file statistics.
 SAME_ZIP_ALERTS_SQL = """
 WITH d AS (
-  SELECT * FROM txn_feed WHERE account_id IS NOT NULL
+  SELECT * FROM txn_feed
+  WHERE account_id IS NOT NULL AND lower(CAST(amount AS VARCHAR)) NOT LIKE '%nan%'
   QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
 ), nn AS (
   SELECT *, amount < 10.0 AS small FROM d
-  WHERE NOT isnan(amount) AND (amount < 10.0 OR amount >= 500.0)
+  WHERE amount < 10.0 OR amount >= 500.0
 ), l AS (
   SELECT *, lag(small) OVER w AS p_small, lag(ts_ms) OVER w AS p_ts, lag(zip_code) OVER w AS p_zip
   FROM nn WINDOW w AS (PARTITION BY account_id ORDER BY seq)
@@ -35,11 +37,12 @@ WHERE NOT small AND p_small AND ts_ms - p_ts < 60000 AND p_zip = zip_code
 # The basic rule as plain SQL over basic_txn_feed.
 BASIC_ALERTS_SQL = """
 WITH d AS (
-  SELECT * FROM basic_txn_feed WHERE account_id IS NOT NULL
+  SELECT * FROM basic_txn_feed
+  WHERE account_id IS NOT NULL AND lower(CAST(amount AS VARCHAR)) NOT LIKE '%nan%'
   QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
 ), nn AS (
   SELECT *, amount < 1.0 AS small FROM d
-  WHERE NOT isnan(amount) AND (amount < 1.0 OR amount > 500.0)
+  WHERE amount < 1.0 OR amount > 500.0
 ), l AS (
   SELECT *, lag(small) OVER w AS p_small, lag(ts_ms) OVER w AS p_ts
   FROM nn WINDOW w AS (PARTITION BY account_id ORDER BY seq)
