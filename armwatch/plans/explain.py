@@ -131,3 +131,100 @@ def classify_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq",
         amount_class(a, BASIC.small_below, BASIC.large_from, BASIC.large_inclusive).alias("basic_class"),
         amount_class(a, SAME_ZIP.small_below, SAME_ZIP.large_from, SAME_ZIP.large_inclusive).alias("same_zip_class"))
+
+
+# Plain SQL statements of these jobs over txn_feed.  ``nn`` holds the
+# deduplicated rows with a known account and a non-NaN amount (NaN is tested
+# through its text form so no engine can fold it away from file statistics)
+# that are small (< 10) or large (>= 500), with the previous and next such row
+# of the account in arrival order.
+_NON_NEUTRAL_SQL = """
+WITH d AS (
+  SELECT * FROM txn_feed
+  WHERE account_id IS NOT NULL AND lower(CAST(amount AS VARCHAR)) NOT LIKE '%nan%'
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+), nn AS (
+  SELECT *, amount < 10.0 AS small,
+         lag(seq) OVER w AS p_seq, lag(amount < 10.0) OVER w AS p_small, lag(ts_ms) OVER w AS p_ts,
+         lag(zip_code) OVER w AS p_zip, lag(amount) OVER w AS p_amount,
+         lead(seq) OVER w AS n_seq, lead(amount < 10.0) OVER w AS n_small, lead(ts_ms) OVER w AS n_ts,
+         lead(zip_code) OVER w AS n_zip
+  FROM d WHERE amount < 10.0 OR amount >= 500.0
+  WINDOW w AS (PARTITION BY account_id ORDER BY seq)
+)
+"""
+
+# Large rows that found their account armed, with both zips.
+ZIP_MATCH_SQL = _NON_NEUTRAL_SQL + """
+SELECT seq, account_id, p_zip AS stored_zip, zip_code, coalesce(p_zip = zip_code, false) AS zip_match
+FROM nn WHERE NOT small AND p_small AND ts_ms - p_ts < 60000
+"""
+
+# Armed large rows disarmed by a zip that did not match.
+ZIP_MISMATCH_DISARMS_SQL = _NON_NEUTRAL_SQL + """
+SELECT seq, account_id, ts_ms, amount, p_zip AS stored_zip, zip_code
+FROM nn WHERE NOT small AND p_small AND ts_ms - p_ts < 60000 AND NOT coalesce(p_zip = zip_code, false)
+"""
+
+# Each alert with its arming small row.
+ALERT_EVIDENCE_SQL = _NON_NEUTRAL_SQL + """
+SELECT seq, account_id, zip_code, amount, ts_ms, p_seq AS small_seq, p_amount AS small_amount,
+       p_ts AS small_ts_ms, ts_ms - p_ts AS gap_ms
+FROM nn WHERE NOT small AND p_small AND ts_ms - p_ts < 60000 AND p_zip = zip_code
+"""
+
+# Small rows whose minute ran out before the next non-neutral row.
+EXPIRED_ARMINGS_SQL = _NON_NEUTRAL_SQL + """
+SELECT seq, account_id, ts_ms, ts_ms + 60000 AS deadline_ms, n_seq AS next_seq
+FROM nn WHERE small AND n_seq IS NOT NULL AND n_ts >= ts_ms + 60000
+"""
+
+# How each small row's arming ended.
+ARMING_OUTCOMES_SQL = _NON_NEUTRAL_SQL + """
+SELECT seq, account_id, n_seq AS next_seq,
+       CASE WHEN n_seq IS NULL THEN 'open'
+            WHEN n_ts >= ts_ms + 60000 THEN 'expired'
+            WHEN n_small THEN 'rearmed'
+            WHEN coalesce(n_zip = zip_code, false) THEN 'alert'
+            ELSE 'mismatch' END AS outcome
+FROM nn WHERE small
+"""
+
+# Every consecutive pair of an account's deduplicated rows.
+PAIR_VERDICTS_SQL = """
+WITH d AS (
+  SELECT *, lower(CAST(amount AS VARCHAR)) LIKE '%nan%' AS is_nan FROM txn_feed
+  WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+), p AS (
+  SELECT *, lag(seq) OVER w AS prev_seq, lag(amount) OVER w AS p_amount, lag(is_nan) OVER w AS p_nan,
+         lag(zip_code) OVER w AS p_zip
+  FROM d WINDOW w AS (PARTITION BY account_id ORDER BY seq)
+)
+SELECT prev_seq, seq, account_id,
+       (NOT p_nan AND p_amount < 10.0) AS is_small, (NOT is_nan AND amount >= 500.0) AS is_large,
+       true AS same_account, coalesce(p_zip = zip_code, false) AS same_zip,
+       (NOT p_nan AND p_amount < 10.0) AND (NOT is_nan AND amount >= 500.0)
+         AND coalesce(p_zip = zip_code, false) AS should_alert
+FROM p WHERE prev_seq IS NOT NULL
+"""
+
+# Arrival position of each delivery within its account.
+ACCOUNT_SEQUENCES_SQL = """
+SELECT seq, account_id, row_number() OVER (PARTITION BY account_id ORDER BY seq) AS pos
+FROM (SELECT DISTINCT seq, account_id FROM txn_feed WHERE account_id IS NOT NULL)
+"""
+
+# Amount classes of every delivery.
+CLASSIFY_AMOUNTS_SQL = """
+WITH d AS (
+  SELECT seq, amount, lower(CAST(amount AS VARCHAR)) LIKE '%nan%' AS is_nan FROM txn_feed
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+)
+SELECT seq,
+  CASE WHEN is_nan THEN 'neutral' WHEN amount < 1.0 THEN 'small' WHEN amount > 500.0 THEN 'large'
+       ELSE 'neutral' END AS basic_class,
+  CASE WHEN is_nan THEN 'neutral' WHEN amount < 10.0 THEN 'small' WHEN amount >= 500.0 THEN 'large'
+       ELSE 'neutral' END AS same_zip_class
+FROM d
+"""

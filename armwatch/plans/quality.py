@@ -131,3 +131,78 @@ def zip_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _feed(spark, data_dir)
     return t.groupBy(zip_shape(F.col("zip_code")).alias("shape")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("account_id").alias("accounts"))
+
+
+# Plain SQL statements of these reports over txn_feed (NaN tested through its
+# text form).
+_DEDUP_SQL = """
+WITH d AS (
+  SELECT *, lower(CAST(amount AS VARCHAR)) LIKE '%nan%' AS is_nan,
+         CAST(floor(ts_ms / 86400000) AS INTEGER) AS day_num
+  FROM txn_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+)
+"""
+
+# Per-account activity profile.
+ACCOUNT_ACTIVITY_SUMMARY_SQL = _DEDUP_SQL + """
+SELECT account_id, count(*) AS rows,
+       count(*) FILTER (WHERE NOT is_nan AND amount < 10.0) AS small,
+       count(*) FILTER (WHERE NOT is_nan AND amount >= 500.0) AS large,
+       count(*) FILTER (WHERE is_nan OR (amount >= 10.0 AND amount < 500.0)) AS neutral,
+       min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, count(DISTINCT zip_code) AS zips
+FROM d WHERE account_id IS NOT NULL GROUP BY account_id
+"""
+
+# Daily volume by same-zip class.
+DAILY_AMOUNT_CLASS_COUNTS_SQL = _DEDUP_SQL + """
+SELECT DATE '1970-01-01' + day_num AS day,
+       CASE WHEN is_nan THEN 'neutral' WHEN amount < 10.0 THEN 'small' WHEN amount >= 500.0 THEN 'large'
+            ELSE 'neutral' END AS class,
+       count(*) AS rows, coalesce(sum(amount) FILTER (WHERE NOT is_nan), 0.0) AS total_amount
+FROM d GROUP BY ALL
+"""
+
+# Sequence numbers delivered more than once.
+REPLAYED_ROWS_SQL = """
+SELECT seq, count(*) AS copies FROM txn_feed GROUP BY seq HAVING count(*) > 1
+"""
+
+# Content resent under a new sequence number.
+RESENT_TRANSACTIONS_SQL = _DEDUP_SQL + """
+, g AS (
+  SELECT seq, min(seq) OVER (PARTITION BY account_id, CASE WHEN is_nan THEN 'nan' ELSE CAST(amount AS VARCHAR) END,
+                                         ts_ms, zip_code) AS first_seq
+  FROM d WHERE account_id IS NOT NULL
+)
+SELECT seq, first_seq FROM g WHERE seq <> first_seq
+"""
+
+# Daily late-arrival counts.
+ARRIVAL_LAG_BY_DAY_SQL = _DEDUP_SQL + """
+SELECT DATE '1970-01-01' + day_num AS day, count(*) AS rows,
+       count(*) FILTER (WHERE ingest_ms - ts_ms > 60000) AS late_rows,
+       count(*) FILTER (WHERE ingest_ms - ts_ms < 0) AS ahead_rows, max(ingest_ms - ts_ms) AS max_lag_ms
+FROM d GROUP BY ALL
+"""
+
+# Rows that arrived after a later-stamped row of the same account.
+OUT_OF_ORDER_ROWS_SQL = """
+SELECT seq, account_id, ts_ms, pm AS prior_max_ts_ms FROM (
+  SELECT *, max(ts_ms) OVER (PARTITION BY account_id ORDER BY seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  FROM (SELECT DISTINCT seq, account_id, ts_ms FROM txn_feed WHERE account_id IS NOT NULL))
+WHERE ts_ms < pm
+"""
+
+# Zip code shapes.
+ZIP_SHAPES_SQL = _DEDUP_SQL + """
+SELECT CASE WHEN zip_code IS NULL THEN 'null'
+            WHEN length(zip_code) = 0 THEN 'empty'
+            WHEN regexp_full_match(zip_code, '[0-9]{5}') THEN 'five_digit'
+            WHEN regexp_full_match(zip_code, '[0-9]{5}-[0-9]{4}') THEN 'zip_plus4'
+            WHEN regexp_full_match(trim(zip_code, ' '), '[0-9]{5}|[0-9]{5}-[0-9]{4}') THEN 'padded'
+            WHEN regexp_full_match(zip_code, '[0-9]{1,4}') THEN 'short_digits'
+            ELSE 'other' END AS shape,
+       count(*) AS rows, count(DISTINCT account_id) AS accounts
+FROM d GROUP BY ALL
+"""
