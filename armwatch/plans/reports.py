@@ -77,36 +77,74 @@ SWEEP_LARGE = (100.0, 200.0, 300.0, 500.0)
 SWEEP_WINDOWS = (60_000, 300_000, 3_600_000)
 
 
+def arming_candidates(txns: DataFrame, small_bounds, *, min_large: float,
+                      rows_per_chunk: int | None = None) -> DataFrame:
+    """Large-row candidates for a family of same-zip rules, in one pass.
+
+    For each small bound ``s`` (index ``i``), a row j with a non-NaN amount
+    gets ``_k{i}`` (time and zip of the account's last earlier row under
+    ``s``) and ``_b{i}`` (largest non-NaN amount strictly between that row and
+    j; -inf if none).  Under large bound ``L`` (inclusive) the previous
+    non-neutral row of j is that small row exactly when ``_b{i} < L <=
+    amount_j``, so every (s, L, window) result follows from these columns
+    without running the detector per rule.
+    """
+    t = txns.filter(F.col("account_id").isNotNull() & F.col("ts_ms").isNotNull())
+    seqs = KeyedSequence(t, ["account_id"], ["seq"], rows_per_chunk=rows_per_chunk, dedup=["seq"])
+    smalls = [is_small(F.col("amount"), b) for b in small_bounds]
+    last = {f"_k{i}": (sm, F.struct("ts_ms", "zip_code")) for i, sm in enumerate(smalls)}
+    count = {f"_n{i}": sm for i, sm in enumerate(smalls)}
+    df = seqs.prior(seqs.frame, Prior(last=last, count=count))
+    floor = F.lit(float("-inf"))
+    maxima = {}
+    for i, sm in enumerate(smalls):
+        df = df.withColumn(f"_r{i}", F.col(f"_n{i}") + F.when(sm, 1).otherwise(0))
+        value = F.when(~sm & ~F.isnan("amount"), F.col("amount")).otherwise(floor)
+        maxima[f"_m{i}"] = F.struct(F.col(f"_r{i}").alias("run"), value.alias("amount"))
+    df = seqs.prior(df, Prior(maximum=maxima))
+    df = df.filter(~F.isnan("amount") & (F.col("amount") >= F.lit(min_large)))
+    cols = ["account_id", "seq", "ts_ms", "zip_code", "amount"]
+    for i in range(len(small_bounds)):
+        between = F.when(F.col(f"_m{i}.run") == F.col(f"_r{i}"), F.col(f"_m{i}.amount")).otherwise(floor)
+        df = df.withColumn(f"_b{i}", between)
+        cols += [f"_k{i}", f"_b{i}"]
+    return df.select(*cols)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str, small_bounds=SWEEP_SMALL,
                     large_bounds=SWEEP_LARGE, windows=SWEEP_WINDOWS) -> DataFrame:
     """Same-zip alert counts over a grid of small bounds, large bounds and windows.
 
-    The window only enters the final test, so the detector runs once per
-    (small, large) pair, all pairs in one pass, and every window is counted
-    from the same candidate rows.
+    All grid points come from one pass (see :func:`arming_candidates`): each
+    candidate row is expanded only into the grid points where it alerts, then
+    counted.  Grid points without alerts are kept with zero counts.
     """
-    longest = max(windows)
-    rules = [SAME_ZIP.but(name=f"s{s}_l{l}", small_below=s, large_from=l, window_ms=longest)
-             for s, l in product(small_bounds, large_bounds)]
-    a = annotate(read_txn_feed(spark, data_dir), rules)
-    cand = a.filter(F.col("_alert")).select(
-        "small_below", "large_from", "account_id", (F.col("_clock") - F.col("_prev.clock")).alias("gap"))
-    aggs = []
-    for w in windows:
-        inside = F.col("gap") < F.lit(w)
-        aggs += [F.count(F.when(inside, F.lit(1))).alias(f"a_{w}"),
-                 F.countDistinct(F.when(inside, F.col("account_id"))).alias(f"c_{w}")]
-    per_pair = cand.groupBy("small_below", "large_from").agg(*aggs)
-    grid = spark.createDataFrame([(float(s), float(l)) for s, l in product(small_bounds, large_bounds)],
-                                 "small_below double, large_from double")
-    full = grid.join(per_pair, ["small_below", "large_from"], "left")
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(w).cast("long").alias("window_ms"),
-                 F.coalesce(F.col(f"a_{w}"), F.lit(0)).cast("long").alias("alerts"),
-                 F.coalesce(F.col(f"c_{w}"), F.lit(0)).cast("long").alias("accounts"))
-        for w in windows]))
-    return full.select("small_below", "large_from", stacked.alias("g")).select(
-        "small_below", "large_from", "g.window_ms", "g.alerts", "g.accounts")
+    cand = arming_candidates(read_txn_feed(spark, data_dir), small_bounds, min_large=min(large_bounds))
+    # One row per (candidate, small bound) whose arming row exists and matches the zip ...
+    per_small = F.explode(F.array(*[
+        F.struct(F.lit(float(b)).alias("s"), F.col(f"_k{i}.ts_ms").alias("k_ts"),
+                 F.col(f"_k{i}.zip_code").alias("k_zip"), F.col(f"_b{i}").alias("b"))
+        for i, b in enumerate(small_bounds)]))
+    armed = (cand.select("account_id", "ts_ms", "zip_code", "amount", per_small.alias("x")).select(
+        "account_id", "amount", "x.s", (F.col("ts_ms") - F.col("x.k_ts")).alias("gap"), "x.b",
+        (F.col("x.k_zip") == F.col("zip_code")).alias("zip_ok"))
+        .filter(F.col("zip_ok") & F.col("gap").isNotNull() & (F.col("amount") >= F.col("s"))))
+    # ... then per (large bound, window): plain, code-generated tests.
+    grid_lw = F.explode(F.array(*[F.struct(F.lit(float(l_)).alias("l"), F.lit(int(w)).cast("long").alias("w"))
+                                  for l_, w in product(large_bounds, windows)]))
+    hits = (armed.select("*", grid_lw.alias("g"))
+            .filter((F.col("amount") >= F.col("g.l")) & (F.col("b") < F.col("g.l")) & (F.col("gap") < F.col("g.w"))))
+    per_account = hits.groupBy(F.col("s").alias("small_below"), F.col("g.l").alias("large_from"),
+                               F.col("g.w").alias("window_ms"), "account_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_account.groupBy("small_below", "large_from", "window_ms").agg(
+        F.sum("n").alias("alerts"), F.count(F.lit(1)).alias("accounts"))
+    grid = spark.createDataFrame(
+        [(float(s), float(l_), int(w)) for s, l_, w in product(small_bounds, large_bounds, windows)],
+        "small_below double, large_from double, window_ms long")
+    full = grid.join(counts, ["small_below", "large_from", "window_ms"], "left")
+    return full.select("small_below", "large_from", "window_ms",
+                       F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
+                       F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"))
 
 
 def alert_budget_threshold_search(spark: SparkSession, data_dir: str, budget: int = 100,
@@ -122,19 +160,10 @@ def alert_budget_threshold_search(spark: SparkSession, data_dir: str, budget: in
     difference array over the L range, with no per-L detector run.
     """
     rule = SAME_ZIP
-    txns = read_txn_feed(spark, data_dir).filter(F.col("account_id").isNotNull())
-    seqs = KeyedSequence(txns, ["account_id"], ["seq"], dedup=["seq"])
-    small = is_small(F.col("amount"), rule.small_below)
-    df = seqs.prior(seqs.frame, Prior(
-        last={"_k": (small, F.struct("ts_ms", "zip_code"))},
-        count={"_n_small": small}))
-    df = df.withColumn("_run", F.col("_n_small") + F.when(small, 1).otherwise(0))
-    amount_or_floor = F.when(~small & ~F.isnan("amount"), F.col("amount")).otherwise(F.lit(float("-inf")))
-    df = seqs.prior(df, Prior(maximum={"_m": F.struct(F.col("_run").alias("run"), amount_or_floor.alias("amount"))}))
-    between = F.when(F.col("_m.run") == F.col("_run"), F.col("_m.amount")).otherwise(F.lit(float("-inf")))
-    cand = df.filter(~small & ~F.isnan("amount") & F.col("_k").isNotNull()
-                     & ((F.col("ts_ms") - F.col("_k.ts_ms")) < rule.window_ms)
-                     & F.coalesce(F.col("_k.zip_code") == F.col("zip_code"), F.lit(False)))
+    c = arming_candidates(read_txn_feed(spark, data_dir), [rule.small_below], min_large=lowest)
+    between = F.col("_b0")
+    cand = c.filter(F.col("_k0").isNotNull() & ((F.col("ts_ms") - F.col("_k0.ts_ms")) < rule.window_ms)
+                    & F.coalesce(F.col("_k0.zip_code") == F.col("zip_code"), F.lit(False)))
     lo = F.greatest(F.lit(lowest), F.when(between == float("-inf"), F.lit(lowest))
                     .otherwise(F.floor(between).cast("long") + 1))
     hi = F.least(F.lit(highest), F.floor("amount").cast("long"))
