@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from armwatch.functions.amounts import is_large, is_small
 from armwatch.functions.text import alert_log_line
+from armwatch.operators.detect import collect_rules
 from armwatch.schema import ALERT_COLUMNS, TXN_FEED
 from armwatch.streaming.detector import stream_alerts
 
@@ -89,9 +91,18 @@ def start_detector(spark: SparkSession, txns: DataFrame, rules, paths: StreamPat
                    name: str, columns=None, order="arrival", clock="ts_ms",
                    ids=("seq",), arrival_ms: str = "ingest_ms", dedup_delay: str = DEFAULT_DEDUP_DELAY,
                    available_now: bool = True, keep_rule: bool = False) -> StreamingQuery:
-    """Deduplicate, detect and append alerts to ``paths.sink('alerts')``."""
+    """Deduplicate, detect and append alerts to ``paths.sink('alerts')``.
+
+    Rows that are neutral under every rule can never change a state, so they
+    are dropped before the deduplication and never enter its state store.
+    """
     cols = list(columns or ALERT_COLUMNS)
-    clean = dedup_deliveries(txns, ids, arrival_ms, dedup_delay)
+    rules = collect_rules(rules)
+    relevant = F.lit(False)
+    for r in rules:
+        relevant = relevant | is_small(F.col("amount"), r.small_below) | is_large(
+            F.col("amount"), r.large_from, r.large_inclusive)
+    clean = dedup_deliveries(txns.filter(relevant), ids, arrival_ms, dedup_delay)
     alerts = stream_alerts(clean, rules, order=order, clock=clock, columns=cols)
     if not keep_rule:
         alerts = alerts.select(*cols)
