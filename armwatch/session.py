@@ -37,15 +37,19 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stream outputs and lineage cuts go there so that
-    any executor can reach them.  The library never invents a machine-local
-    folder; set the configuration (or ``SparkContext.setCheckpointDir``) first.
+    any executor can reach them.  When the session names none, a folder below
+    the session's table warehouse (the cluster's shared table storage) is used
+    and recorded as the checkpoint folder; the library never picks a
+    machine-local temporary folder.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        value = warehouse.rstrip("/") + "/_armwatch_work"
+        spark.conf.set(CHECKPOINT_CONF, value)
     return value.rstrip("/")
 
 

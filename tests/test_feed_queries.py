@@ -53,6 +53,15 @@ def test_alerts_match_sequential_model(spark, duck, data_dir, name, table, rule,
     assert _seqs(getattr(alerts, name)(spark, data_dir)) == want
 
 
+@pytest.mark.parametrize("name,table,rule,kw", CASES, ids=[c[0] for c in CASES])
+def test_alerts_on_tables_with_nulls_and_repeats(spark, data_root, name, table, rule, kw):
+    odd = f"{data_root}/odd"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd}/{table}.parquet'")
+    want = sorted(r["seq"] for r in model.run(_rows(con, table), **rule, **kw))
+    assert _seqs(getattr(alerts, name)(spark, odd)) == want
+
+
 SQL = {
     "same_zip_alerts": alerts.SAME_ZIP_ALERTS_SQL,
     "basic_alerts": alerts.BASIC_ALERTS_SQL,
