@@ -1,0 +1,22 @@
+"""detect() on a streaming input gives the streaming detector's alerts."""
+
+import tempfile
+
+from armwatch.operators.detect import detect
+from armwatch.rules import SAME_ZIP
+from armwatch.schema import TXN_FEED
+from tests.test_detect import MIXED
+from tests.helpers import txn_frame
+
+
+def test_streaming_input_uses_the_stateful_form(spark):
+    folder = tempfile.mkdtemp(prefix="dispatch-")
+    txn_frame(spark, MIXED).coalesce(1).write.mode("append").parquet(folder + "/in")
+    stream = spark.readStream.schema(TXN_FEED).parquet(folder + "/in")
+    alerts = detect(stream, SAME_ZIP)
+    assert alerts.isStreaming
+    q = (alerts.writeStream.format("memory").queryName("dispatch_alerts").outputMode("append")
+         .option("checkpointLocation", folder + "/cp").trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = sorted(r.seq for r in spark.sql("SELECT seq FROM dispatch_alerts").collect())
+    assert got == [3, 6, 12, 15]
