@@ -33,10 +33,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from armwatch.functions.amounts import is_large, is_small
 from armwatch.operators.sequence import KeyedSequence, Prior
+from armwatch.operators.stacked import stacked_alerts
 from armwatch.rules import Rule
 from armwatch.schema import ALERT_COLUMNS
 
@@ -155,53 +155,7 @@ def annotate(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
 def _stacked_alerts(txns: DataFrame, rules: list[Rule], *, order, clock: str,
                     rows_per_chunk: int | None, out_cols: list[str], ids) -> DataFrame:
     seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
-    keys = seqs.keys
-    # A row starts a segment when its clock has reached every deadline left by
-    # earlier small rows: all of them fire there, so the state is empty again.
-    df = seqs.prior(seqs.frame, Prior(maximum={"_small_clock_max": F.when(F.col("_small"), F.col("_clock"))}))
-    df = df.withColumn("_start", F.col("_small_clock_max").isNull()
-                       | (F.col("_clock") >= F.col("_small_clock_max") + F.col("window_ms")))
-    position = F.struct(*[F.col(c) for c in seqs.order])
-    df = seqs.prior(df, Prior(last={"_seg": (F.col("_start"), position)}))
-    df = df.withColumn("_seg", F.when(F.col("_start"), position).otherwise(F.col("_seg")))
-
-    out_struct = F.struct(*[F.col(c) for c in out_cols])
-    out_type = df.select(out_struct.alias("o")).schema["o"].dataType
-    element = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(seqs.order)],
-                       F.col("_small").alias("small"), F.col("_clock").alias("clock"),
-                       F.col("zip_code").alias("zip"), out_struct.alias("out"))
-    grouped = (df.groupBy(*keys, "_seg")
-               .agg(F.array_sort(F.collect_list(element)).alias("_rows"),
-                    F.first("window_ms").alias("window_ms"), F.first("match_zip").alias("match_zip")))
-
-    window = F.col("window_ms")
-    match_zip = F.col("match_zip")
-
-    def step(s, x):
-        fired = F.exists(s["dl"], lambda d: d <= x["clock"])
-        kept = F.filter(s["dl"], lambda d: d > x["clock"])
-        armed = s["armed"] & ~fired
-        remembered = F.when(~fired, s["rem"])
-        deadline = x["clock"] + window
-        on_small = F.struct(
-            F.lit(True).alias("armed"), deadline.alias("rem"), x["zip"].alias("zip"),
-            F.when(F.array_contains(kept, deadline), kept)
-             .otherwise(F.concat(kept, F.array(deadline))).alias("dl"),
-            s["hits"].alias("hits"))
-        hit = armed & (~match_zip | F.coalesce(s["zip"] == x["zip"], F.lit(False)))
-        on_large = F.struct(
-            F.lit(False).alias("armed"), F.lit(None).cast("long").alias("rem"),
-            F.lit(None).cast("string").alias("zip"),
-            F.when(armed, F.array_remove(kept, remembered)).otherwise(kept).alias("dl"),
-            F.when(hit, F.concat(s["hits"], F.array(x["out"]))).otherwise(s["hits"]).alias("hits"))
-        return F.when(x["small"], on_small).otherwise(on_large)
-
-    init = F.struct(F.lit(False).alias("armed"), F.lit(None).cast("long").alias("rem"),
-                    F.lit(None).cast("string").alias("zip"),
-                    F.array().cast(T.ArrayType(T.LongType())).alias("dl"),
-                    F.array().cast(T.ArrayType(out_type)).alias("hits"))
-    folded = grouped.select(F.explode(F.aggregate("_rows", init, step)["hits"]).alias("a"))
-    return folded.select("a.*")
+    return stacked_alerts(seqs, out_cols)
 
 
 def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
