@@ -13,7 +13,9 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="armwatch", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result here (Parquet); default: show it")
+    parser.add_argument("--out", help="write the result here; default: show it")
+    parser.add_argument("--text", action="store_true",
+                        help="write the 'line' or 'block' column as a text folder instead of Parquet")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -24,7 +26,10 @@ def main(argv=None) -> int:
         parser.error("DATA_DIR is required")
     spark = build_session(master=args.master)
     result = job(args.job)(spark, args.data_dir)
-    if args.out:
+    if args.out and args.text:
+        column = "line" if "line" in result.columns else "block"
+        result.select(result[column].alias("value")).write.mode("errorifexists").text(args.out)
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)

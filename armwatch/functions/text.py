@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Record labels and log wording of the original application.
-ALERT_LOG_FORMAT = "FRAUD DETECTED - Account: {account}, Timestamp: {ts}, Zip: {zip}, Amount: ${amount}"
+# Record labels and printout frames of the original application.
 TXN_RECORD_PREFIX = "Generated Transaction: "
 TXN_BLOCK_HEADER = "=== TRANSACTION ==="
 TXN_BLOCK_FOOTER = "=================="
@@ -49,7 +48,7 @@ def text_or_null(x: Column) -> Column:
     return F.coalesce(x.cast("string"), F.lit("null"))
 
 
-def alert_log_line(df_cols=None) -> Column:
+def alert_log_line() -> Column:
     """``FRAUD DETECTED - Account: A, Timestamp: T, Zip: Z, Amount: $M``."""
     return F.concat(
         F.lit("FRAUD DETECTED - Account: "), text_or_null(F.col("account_id")),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from armwatch.functions.amounts import is_small
 from armwatch.functions.time import utc_day
-from armwatch.operators.detect import annotate
 from armwatch.operators.sequence import KeyedSequence, Prior
 from armwatch.plans.alerts import multi_rule_alerts, same_zip_alerts
 from armwatch.plans.explain import alert_evidence

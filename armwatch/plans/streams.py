@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from armwatch.functions.time import utc_day
 from armwatch.operators.detect import collect_rules
 from armwatch.rules import BASIC, SAME_ZIP
-from armwatch.schema import ALERT_COLUMNS, ALERT_SCHEMA, BASIC_ALERT_COLUMNS, BASIC_TXN_FEED, TXN_FEED, TXN_TOPIC
+from armwatch.schema import ALERT_SCHEMA, BASIC_ALERT_COLUMNS, BASIC_TXN_FEED, TXN_FEED, TXN_TOPIC
 from armwatch.session import fresh_path
 from armwatch.sources.tables import read_rules
 from armwatch.sources.topic import parse_messages, quarantined, valid_transactions

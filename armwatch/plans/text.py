@@ -20,20 +20,27 @@ def write_lines(df: DataFrame, path: str) -> None:
     df.select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
 
 
-def transaction_echo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery rendered as the labelled transaction record line."""
+def _maybe_write(lines: DataFrame, out_dir: str | None) -> DataFrame:
+    if out_dir:
+        write_lines(lines, out_dir)
+    return lines
+
+
+def transaction_echo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every delivery rendered as the labelled transaction record line
+    (also written as a text folder when ``out_dir`` is given)."""
     t = distinct_deliveries(read_txn_feed(spark, data_dir))
-    return t.select("seq", transaction_echo_line().alias("line"))
+    return _maybe_write(t.select("seq", transaction_echo_line().alias("line")), out_dir)
 
 
-def alert_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each same-zip alert as the fraud log line."""
-    return same_zip_alerts(spark, data_dir).select("seq", alert_log_line().alias("line"))
+def alert_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each same-zip alert as the fraud log line (optionally written as text)."""
+    return _maybe_write(same_zip_alerts(spark, data_dir).select("seq", alert_log_line().alias("line")), out_dir)
 
 
-def alert_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each same-zip alert as labelled record text."""
-    return same_zip_alerts(spark, data_dir).select("seq", alert_record_text().alias("line"))
+def alert_record_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each same-zip alert as labelled record text (optionally written as text)."""
+    return _maybe_write(same_zip_alerts(spark, data_dir).select("seq", alert_record_text().alias("line")), out_dir)
 
 
 def fan_out(txns: DataFrame, out_dir: str | None = None) -> DataFrame:
