@@ -152,6 +152,36 @@ def annotate(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
               .withColumn("_alert", F.col("_large") & F.col("_armed") & _zip_ok(prev["zip_code"], F.col("zip_code"))))
 
 
+def _shared_plain_alerts(txns: DataFrame, rules: list[Rule], *, order, clock: str,
+                         rows_per_chunk: int | None, ids, out_cols: list[str]) -> DataFrame:
+    """Refresh and never rules, sharing one previous-row lookup among rules
+    with the same amount bounds (their non-neutral rows are the same).  Each
+    shared row is then tested against every rule of its class."""
+    classes: dict[tuple, list[Rule]] = {}
+    for r in rules:
+        classes.setdefault((float(r.small_below), float(r.large_from), bool(r.large_inclusive)), []).append(r)
+    class_rules = [Rule(f"bounds_{i}", sb, lf, inc, 1, False, "never")
+                   for i, (sb, lf, inc) in enumerate(classes)]
+    a = annotate(txns, class_rules, order=order, clock=clock,
+                 rows_per_chunk=rows_per_chunk, ids=ids)
+    if len(class_rules) == 1:
+        a = a.withColumn("rule_name", F.lit(class_rules[0].name))
+    members = None
+    for cr, group in zip(class_rules, classes.values()):
+        arr = F.array(*[F.struct(F.lit(r.name).alias("name"), F.lit(int(r.window_ms)).cast("long").alias("window"),
+                                 F.lit(bool(r.match_zip)).alias("match_zip"),
+                                 F.lit(r.expiry == "never").alias("no_expiry")) for r in group])
+        members = F.when(F.col("rule_name") == cr.name, arr) if members is None else members.when(
+            F.col("rule_name") == cr.name, arr)
+    prev = F.col("_prev")
+    candidates = a.filter(F.col("_large") & F.coalesce(prev["small"], F.lit(False)))
+    zip_same = F.coalesce(prev["zip_code"] == F.col("zip_code"), F.lit(False))
+    elapsed = F.col("_clock") - prev["clock"]
+    hit = candidates.select("*", F.explode(F.filter(
+        members, lambda m: (m["no_expiry"] | (elapsed < m["window"])) & (~m["match_zip"] | zip_same))).alias("_m"))
+    return hit.withColumn("rule_name", F.col("_m.name")).select(*out_cols)
+
+
 def _stacked_alerts(txns: DataFrame, rules: list[Rule], *, order, clock: str,
                     rows_per_chunk: int | None, out_cols: list[str], ids) -> DataFrame:
     seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
@@ -180,11 +210,12 @@ def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
     plain = [r for r in rules if r.expiry != "stacked"]
     stacked = [r for r in rules if r.expiry == "stacked"]
     parts = []
-    if plain:
+    if plain and not multi:
         a = annotate(txns, plain, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
-        if multi and len(plain) == 1:
-            a = a.withColumn("rule_name", F.lit(plain[0].name))
         parts.append(a.filter("_alert").select(*out_cols))
+    elif plain:
+        parts.append(_shared_plain_alerts(txns, plain, order=order, clock=clock,
+                                          rows_per_chunk=rows_per_chunk, ids=ids, out_cols=out_cols))
     if stacked:
         cols = out_cols if (not multi or len(stacked) > 1) else alert_cols
         s = _stacked_alerts(txns, stacked, order=order, clock=clock,
