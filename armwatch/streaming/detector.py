@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -54,8 +55,8 @@ def _text(v):
 def walk(rows: pd.DataFrame, state: tuple | None, order: list[str]):
     """Apply the rule to ``rows`` (one group, any order) from ``state``.
 
-    Returns (alert row indexes, new state or None when nothing is worth
-    keeping).  Shared by the streaming operator and its tests.
+    Returns (positions of the alerting rows in ``rows``, new state or None
+    when nothing is worth keeping).  Shared by the streaming operator and its tests.
     """
     if state is None:
         pos, armed, arm_clock, arm_zip, rem, deadlines = None, False, None, None, None, set()
@@ -63,16 +64,19 @@ def walk(rows: pd.DataFrame, state: tuple | None, order: list[str]):
         pos, armed, arm_clock, arm_zip, rem, deadlines = state
         pos = tuple(pos) if pos is not None else None
         deadlines = set(deadlines or [])
-    rows = rows.sort_values(order, kind="mergesort")
-    keys = list(zip(*[rows[c].astype("int64").tolist() for c in order]))
-    smalls = rows["_small"].tolist()
-    clocks = rows["_clock"].astype("int64").tolist()
-    windows = rows["window_ms"].astype("int64").tolist()
-    expiries = rows["expiry"].tolist()
-    match_zips = rows["match_zip"].tolist()
-    zips = rows["zip_code"].tolist()
+    if len(order) == 1:
+        perm = np.argsort(rows[order[0]].to_numpy(), kind="stable")
+    else:
+        perm = np.lexsort([rows[c].to_numpy() for c in reversed(order)])
+    keys = list(zip(*[rows[c].to_numpy()[perm].tolist() for c in order]))
+    smalls = rows["_small"].to_numpy()[perm].tolist()
+    clocks = rows["_clock"].to_numpy()[perm].tolist()
+    windows = rows["window_ms"].to_numpy()[perm].tolist()
+    expiries = rows["expiry"].to_numpy()[perm].tolist()
+    match_zips = rows["match_zip"].to_numpy()[perm].tolist()
+    zips = rows["zip_code"].to_numpy()[perm].tolist()
     hits = []
-    for i, idx in enumerate(rows.index):
+    for i, idx in enumerate(perm.tolist()):
         key = keys[i]
         if pos is not None and key <= pos:
             continue
@@ -129,7 +133,8 @@ def stream_alerts(stream: DataFrame, rules, *, order="arrival", clock: str = "ts
     out_names = [f.name for f in out_fields]
 
     def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         prev = tuple(state.get) if state.exists else None
         hits, new_state = walk(pdf, prev, order)
         if new_state is None:
@@ -137,8 +142,7 @@ def stream_alerts(stream: DataFrame, rules, *, order="arrival", clock: str = "ts
                 state.remove()
         else:
             state.update(new_state)
-        yield pdf.loc[hits, out_names] if hits else pd.DataFrame(
-            {n: pd.Series([], dtype=object) for n in out_names})
+        yield pdf[out_names].take(hits)
 
     return (src.groupBy("rule_name", "account_id")
             .applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
