@@ -68,6 +68,27 @@ SAME_ZIP_ALERTS_INGEST_CLOCK_SQL = (
     .replace("ts_ms - p_ts < 60000", "ingest_ms - p_ts < 60000"))
 
 
+# The basic rule over the detailed feed (for the rule comparison).
+_BASIC_ON_DETAILED_SQL = BASIC_ALERTS_SQL.replace("basic_txn_feed", "txn_feed")
+
+# Large rows flagged by either stock rule on the detailed feed.
+RULE_OVERLAP_SQL = f"""
+WITH b AS ({_BASIC_ON_DETAILED_SQL}), z AS ({SAME_ZIP_ALERTS_SQL})
+SELECT coalesce(b.seq, z.seq) AS seq, coalesce(b.account_id, z.account_id) AS account_id,
+       b.seq IS NOT NULL AS basic_alert, z.seq IS NOT NULL AS same_zip_alert
+FROM b FULL OUTER JOIN z ON b.seq = z.seq
+"""
+
+# Same-zip alerts that differ between arrival and event-time order.
+ORDER_MODE_DIFF_SQL = f"""
+WITH a AS ({SAME_ZIP_ALERTS_SQL}), e AS ({SAME_ZIP_ALERTS_EVENT_ORDER_SQL})
+SELECT coalesce(a.seq, e.seq) AS seq, coalesce(a.account_id, e.account_id) AS account_id,
+       a.seq IS NOT NULL AS arrival, e.seq IS NOT NULL AS event_time
+FROM a FULL OUTER JOIN e ON a.seq = e.seq
+WHERE a.seq IS NULL OR e.seq IS NULL
+"""
+
+
 def same_zip_alerts(spark: SparkSession, data_dir: str, *, rows_per_chunk: int | None = None) -> DataFrame:
     """Flagship: under 10 then at least 500 within a minute, same account and zip."""
     return detect(read_txn_feed(spark, data_dir), SAME_ZIP, rows_per_chunk=rows_per_chunk).select(*ALERT_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from armwatch.functions.amounts import is_small
 from armwatch.functions.time import utc_day
 from armwatch.operators.sequence import KeyedSequence, Prior
-from armwatch.plans.alerts import multi_rule_alerts, same_zip_alerts
+from armwatch.plans.alerts import SAME_ZIP_ALERTS_SQL, multi_rule_alerts, same_zip_alerts
 from armwatch.plans.explain import alert_evidence
 from armwatch.rules import SAME_ZIP
 from armwatch.sources.tables import read_txn_feed
@@ -181,3 +181,28 @@ def alert_budget_threshold_search(spark: SparkSession, data_dir: str, budget: in
     none = last.select(F.lit(None).cast("double").alias("large_from"), F.col("fallback").alias("alerts"))
     # One or two rows: the chosen bound if any, else the fallback.
     return picked.unionByName(none).orderBy(F.col("large_from").asc_nulls_last()).limit(1)
+
+
+# Plain SQL statements of the alert summaries over txn_feed, built on the
+# same-zip rule's statement.
+def _over_alerts(body: str) -> str:
+    return f"WITH alerts AS ({SAME_ZIP_ALERTS_SQL})\n{body}"
+
+
+ALERT_COUNTS_BY_ZIP_DAY_SQL = _over_alerts("""
+SELECT zip_code, DATE '1970-01-01' + CAST(floor(ts_ms / 86400000) AS INTEGER) AS day,
+       count(*) AS alerts, count(DISTINCT account_id) AS accounts
+FROM alerts GROUP BY ALL
+""")
+
+ALERT_COUNTS_BY_ACCOUNT_SQL = _over_alerts("""
+SELECT account_id, count(*) AS alerts, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
+       sum(amount) AS total_amount, count(DISTINCT zip_code) AS zips
+FROM alerts GROUP BY account_id
+""")
+
+TOP_ALERTING_ACCOUNTS_SQL = _over_alerts("""
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, account_id) AS INTEGER) AS rank, account_id, alerts
+FROM (SELECT account_id, count(*) AS alerts FROM alerts GROUP BY account_id)
+QUALIFY rank <= 100
+""")
