@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Record labels and printout frames of the original application.
+# Record labels and printout frames of the transaction and alert text formats.
 TXN_RECORD_PREFIX = "Generated Transaction: "
 TXN_BLOCK_HEADER = "=== TRANSACTION ==="
 TXN_BLOCK_FOOTER = "=================="

@@ -115,8 +115,8 @@ def same_zip_alerts_ingest_clock(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reference_parity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Same-zip detector as originally deployed: arrival order, stacked
-    deadlines, and expiry on the arrival clock."""
+    """Same-zip detector with processing-time timers: arrival order, stacked
+    deadlines, and expiry measured on the arrival clock."""
     return detect(read_txn_feed(spark, data_dir), SAME_ZIP.but(expiry="stacked"),
                   clock="ingest_ms").select(*ALERT_COLUMNS)
 

@@ -1,6 +1,6 @@
 """Seeded synthetic transactions.
 
-Rows follow the distribution of the original random source: an account drawn
+Rows follow the distribution of the classic demo transaction source: an account drawn
 uniformly from 1..``accounts``, a zip drawn uniformly from ``zips``, an amount
 uniform in [0.01, 1000) and event times ``step_ms`` apart.  Every field is a
 hash of (seed, row id, field name), so a seed gives the same rows at any
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Zip codes of the original random source.
+# Zip codes drawn by the demo transaction source.
 DEFAULT_ZIPS = ("01003", "02115", "78712")
 DEFAULT_ACCOUNTS = 5
 MIN_AMOUNT = 0.01

@@ -6,7 +6,7 @@ from armwatch.operators.detect import detect
 from armwatch.rules import BASIC, SAME_ZIP
 from tests.helpers import edge_rows, seqs, txn_frame
 
-# Nine fixed transactions of the original source test: three alerts.
+# Nine fixed demo transactions: three alerts.
 FIXED = [(1, 1, 0.50, 1000, "01003"), (2, 2, 100.0, 2000, "02115"), (3, 1, 750.0, 3000, "01003"),
          (4, 3, 0.25, 4000, "78712"), (5, 4, 200.0, 5000, "02115"), (6, 3, 800.0, 6000, "78712"),
          (7, 5, 150.0, 7000, "01003"), (8, 1, 0.75, 8000, "01003"), (9, 1, 900.0, 9000, "01003")]

@@ -11,7 +11,7 @@ from tests.helpers import txn_frame
 
 
 def jvm_double(x):
-    """Shortest round-trip decimal in the JVM's layout (reference for tests)."""
+    """Shortest round-trip decimal in the JVM's layout, computed in Python."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
