@@ -93,7 +93,7 @@ class KeyedSequence:
                 "raise rows_per_chunk")
         if not rows:
             return None
-        key_fields = [f for f in df.schema.fields if f.name in self.keys]
+        key_fields = [df.schema[k] for k in self.keys]
         schema = T.StructType(key_fields + [
             T.StructField("_lo", T.LongType()), T.StructField("_span", T.LongType())])
         data = []

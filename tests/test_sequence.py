@@ -39,3 +39,14 @@ def test_batch_detector_has_one_exchange_and_no_python(spark, data_root):
     plan = detect(df, SAME_ZIP)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_all_rules_at_once_with_split_hot_accounts(spark, data_root):
+    from armwatch.operators.detect import collect_rules
+    from armwatch.sources.tables import read_rules
+    d = f"{data_root}/sf0.01"
+    df = read_txn_feed(spark, d)
+    rules = collect_rules(read_rules(spark, d))
+    plain = sorted(tuple(r) for r in detect(df, rules).select("rule_name", "seq").collect())
+    split = sorted(tuple(r) for r in detect(df, rules, rows_per_chunk=150).select("rule_name", "seq").collect())
+    assert plain == split
