@@ -15,8 +15,9 @@ sort, with no extra join work.
 
 Hot keys are found with one aggregation (count, min and max of the order column
 per key) whose output is bounded: at most ``rows / rows_per_chunk`` keys can
-exceed ``rows_per_chunk`` rows, and ``max_hot_keys`` checks that bound before
-the list is used.
+exceed ``rows_per_chunk`` rows.  The list is checked against ``max_hot_keys``
+before it is collected and broadcast; when more keys qualify, the chunk size
+grows until the list fits.
 """
 
 from __future__ import annotations
@@ -84,13 +85,13 @@ class KeyedSequence:
     def _hot_keys(self, df: DataFrame) -> DataFrame | None:
         o = self.order[0]
         stats = (df.groupBy(*self.keys)
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-                 .filter(F.col("_n") > self.rows_per_chunk))
-        rows = stats.limit(self.max_hot_keys + 1).collect()
-        if len(rows) > self.max_hot_keys:
-            raise ValueError(
-                f"more than {self.max_hot_keys} keys exceed {self.rows_per_chunk} rows; "
-                "raise rows_per_chunk")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")))
+        while True:
+            rows = stats.filter(F.col("_n") > self.rows_per_chunk).limit(self.max_hot_keys + 1).collect()
+            if len(rows) <= self.max_hot_keys:
+                break
+            # Too many hot keys to ship as a small table: use bigger chunks.
+            self.rows_per_chunk *= 4
         if not rows:
             return None
         key_fields = [df.schema[k] for k in self.keys]

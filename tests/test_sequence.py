@@ -50,3 +50,14 @@ def test_all_rules_at_once_with_split_hot_accounts(spark, data_root):
     plain = sorted(tuple(r) for r in detect(df, rules).select("rule_name", "seq").collect())
     split = sorted(tuple(r) for r in detect(df, rules, rows_per_chunk=150).select("rule_name", "seq").collect())
     assert plain == split
+
+
+def test_too_many_hot_keys_grow_the_chunks(spark, data_root):
+    df = read_txn_feed(spark, f"{data_root}/sf0.01").filter(F.col("account_id").isNotNull())
+    seqs = KeyedSequence(df, ["account_id"], ["seq"], rows_per_chunk=2, max_hot_keys=3, dedup=["seq"])
+    assert seqs.rows_per_chunk > 2
+    assert seqs.hot is None or seqs.hot.count() <= 3
+    plain, _ = _scan(df, 10**9)
+    out = seqs.prior(seqs.frame, Prior(last={"prev_seq": (F.lit(True), F.col("seq"))}))
+    got = dict((r.seq, r.prev_seq) for r in out.select("seq", "prev_seq").collect())
+    assert got == {row[0]: row[1] for row in plain}
