@@ -74,9 +74,10 @@ def _empty(out_type) -> Column:
                     F.array().cast(T.ArrayType(out_type)).alias("hits"))
 
 
-def stacked_alerts(seqs: KeyedSequence, out_cols: list[str], block_rows: int | None = None) -> DataFrame:
-    """Alerts under stacked expiry for the non-neutral rows of ``seqs``."""
-    keys = seqs.keys
+def segments(seqs: KeyedSequence) -> DataFrame:
+    """The rows of ``seqs`` with ``_seg`` (order position of the segment's
+    first row) and ``_before`` / ``_base`` (rows of the key before this row and
+    before the segment's first row)."""
     df = seqs.prior(seqs.frame, Prior(
         maximum={"_small_clock_max": F.when(F.col("_small"), F.col("_clock"))},
         count={"_before": F.lit(True)}))
@@ -85,8 +86,14 @@ def stacked_alerts(seqs: KeyedSequence, out_cols: list[str], block_rows: int | N
     position = F.struct(*[F.col(c) for c in seqs.order])
     df = seqs.prior(df, Prior(last={"_seg": (F.col("_start"), position),
                                     "_base": (F.col("_start"), F.col("_before"))}))
-    df = (df.withColumn("_seg", F.when(F.col("_start"), position).otherwise(F.col("_seg")))
-            .withColumn("_base", F.when(F.col("_start"), F.col("_before")).otherwise(F.col("_base"))))
+    return (df.withColumn("_seg", F.when(F.col("_start"), position).otherwise(F.col("_seg")))
+              .withColumn("_base", F.when(F.col("_start"), F.col("_before")).otherwise(F.col("_base"))))
+
+
+def stacked_alerts(seqs: KeyedSequence, out_cols: list[str], block_rows: int | None = None) -> DataFrame:
+    """Alerts under stacked expiry for the non-neutral rows of ``seqs``."""
+    keys = seqs.keys
+    df = segments(seqs)
 
     out_struct = F.struct(*[F.col(c) for c in out_cols])
     out_type = df.select(out_struct.alias("o")).schema["o"].dataType

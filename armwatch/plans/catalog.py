@@ -20,7 +20,7 @@ JOB_NAMES = (
     "topic_offset_gaps", "transactions_scan", "transaction_echo", "alert_log_lines",
     "alert_record_export", "fan_out_report", "transactions_stream", "same_zip_alert_stream",
     "basic_alert_stream", "multi_rule_alert_stream", "topic_alert_stream", "alert_backfill",
-    "feed_dedup_stream", "alert_counts_stream", "watermarked_alert_stream", "armed_state_snapshot_stream",
+    "feed_dedup_stream", "alert_counts_stream", "watermarked_alert_stream", "armed_state_snapshot_stream", "stacked_segment_sizes",
 )
 
 

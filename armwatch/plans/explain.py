@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from armwatch.functions.amounts import amount_class, is_large, is_small
 from armwatch.operators.detect import annotate, sequence
 from armwatch.operators.sequence import KeyedSequence, Prior
+from armwatch.operators.stacked import segments
 from armwatch.rules import BASIC, SAME_ZIP
 from armwatch.sources.tables import distinct_deliveries, read_txn_feed
 
@@ -93,6 +94,21 @@ def armed_accounts(spark: SparkSession, data_dir: str, as_of_ms: int | None = No
                     (F.col("l.ts_ms") + F.lit(rule.window_ms)).alias("expires_ms")))
 
 
+def stacked_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how its same-zip rows split into stacked-expiry segments.
+
+    A segment starts where the clock has passed every earlier small row's
+    deadline; its length is what a stacked fold must walk in order.  Accounts
+    with long segments are never quiet for a full window (fleet cards,
+    scripted testing) and are the expensive ones to fold.
+    """
+    seqs = sequence(read_txn_feed(spark, data_dir), [SAME_ZIP.but(expiry="stacked")])
+    per_segment = segments(seqs).groupBy("account_id", "_seg").agg(F.count(F.lit(1)).alias("n"))
+    return per_segment.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("n").cast("long").alias("rows"),
+        F.max("n").cast("long").alias("longest"))
+
+
 def _all_rows_sequence(spark: SparkSession, data_dir: str) -> KeyedSequence:
     txns = read_txn_feed(spark, data_dir).filter(F.col("account_id").isNotNull())
     return KeyedSequence(txns, ["account_id"], ["seq"], dedup=["seq"])

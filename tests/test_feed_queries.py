@@ -127,3 +127,28 @@ def test_out_of_order_rows(spark, duck, data_dir):
           FROM (SELECT DISTINCT seq, account_id, ts_ms FROM txn_feed WHERE account_id IS NOT NULL))
         WHERE ts_ms < pm""").fetchall()
     assert sorted(tuple(r) for r in quality.out_of_order_rows(spark, data_dir).collect()) == sorted(want)
+
+
+def test_stacked_segment_sizes(spark, duck, data_dir):
+    import math
+    from collections import defaultdict
+    by_account = defaultdict(dict)
+    for r in _rows(duck, "txn_feed"):
+        a = r["amount"]
+        if r["account_id"] is None or a is None or math.isnan(a) or not (a < 10.0 or a >= 500.0):
+            continue
+        by_account[r["account_id"]][r["seq"]] = r
+    want = {}
+    for acct, rows in by_account.items():
+        sizes, max_small = [], None
+        for seq in sorted(rows):
+            r = rows[seq]
+            if max_small is None or r["ts_ms"] >= max_small + 60000:
+                sizes.append(0)
+            sizes[-1] += 1
+            if r["amount"] < 10.0:
+                max_small = r["ts_ms"] if max_small is None else max(max_small, r["ts_ms"])
+        want[acct] = (len(sizes), sum(sizes), max(sizes))
+    got = {r.account_id: (r.segments, r.rows, r.longest)
+           for r in explain.stacked_segment_sizes(spark, data_dir).collect()}
+    assert got == want
