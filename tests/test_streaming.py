@@ -86,3 +86,21 @@ def test_topic_stream_matches_batch_detection(spark, data_root):
     want = detect(valid, SAME_ZIP, order=["_bts", "topic_partition", "msg_offset"],
                   ids=("topic_partition", "msg_offset"), columns=["topic_partition", "msg_offset"])
     assert got == sorted((r.topic_partition, r.msg_offset) for r in want.collect())
+
+
+def test_stream_keeps_state_only_for_armed_accounts(spark, data_root):
+    import duckdb
+    data_dir = f"{data_root}/{SF}"
+    work = StreamPaths(tempfile.mkdtemp(prefix="state-out-"))
+    run_same_zip_alert_stream(spark, data_dir, work)
+    state = spark.read.format("statestore").load(work.checkpoint("alerts"))
+    kept = {(r.key.account_id, r.value.groupState.armed) for r in state.collect()}
+    assert all(armed for _, armed in kept)
+    want = {r[0] for r in duckdb.connect().execute(f"""
+        SELECT account_id FROM (
+          SELECT account_id, arg_max(amount < 10.0, seq) AS last_small
+          FROM '{data_dir}/txn_feed.parquet'
+          WHERE account_id IS NOT NULL AND lower(CAST(amount AS VARCHAR)) NOT LIKE '%nan%'
+            AND (amount < 10.0 OR amount >= 500.0)
+          GROUP BY account_id) WHERE last_small""").fetchall()}
+    assert {a for a, _ in kept} == want
