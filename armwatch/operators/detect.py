@@ -20,11 +20,15 @@ non-neutral row alone.  So the detector is: drop neutral rows before the
 shuffle, look up each row's previous non-neutral row, test.  ``stacked`` has
 real history (leftover deadlines) and is folded sequentially, but only within
 segments that start where the clock has passed every earlier deadline, so the
-state provably starts empty at each segment.
+state provably starts empty at each segment (see
+:mod:`armwatch.operators.stacked`, which also keeps long segments of hot
+accounts bounded).
 
 Several rules run in one pass: each row is paired with the rules under which it
 is not neutral (an inline array of the rules, exploded; no join), and the
-sequence key becomes (rule, account).
+sequence key becomes (rule, account).  Refresh and never rules with the same
+amount bounds share one previous-row lookup.  Hot accounts are split by
+:class:`armwatch.operators.sequence.KeyedSequence`.
 """
 
 from __future__ import annotations
