@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = "_chunk"
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
+DEFAULT_ROWS_PER_CHUNK = 500_000
 DEFAULT_MAX_HOT_KEYS = 200_000
 
 
