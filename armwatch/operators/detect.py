@@ -135,7 +135,8 @@ def annotate(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
              rows_per_chunk: int | None = None, ids=("seq",)) -> DataFrame:
     """Non-neutral rows with the previous non-neutral row of the same account.
 
-    Adds ``_prev`` (struct of small, clock, zip_code, seq, ts_ms, amount),
+    Adds ``_prev`` (struct of small, clock, zip_code, the id columns, ts_ms,
+    amount and, when present, ingest_ms),
     ``_armed`` (previous row small and, unless expiry is never, inside the
     window), ``_zip_match`` and ``_alert``.  Valid for refresh and never.
     """
@@ -144,9 +145,10 @@ def annotate(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
         raise ValueError("annotate() covers refresh and never; use detect() for stacked")
     seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
     ident = [F.col(c).alias(c) for c in ids]
+    arrival = [F.col("ingest_ms").alias("ingest_ms")] if "ingest_ms" in txns.columns else []
     prev_value = F.struct(F.col("_small").alias("small"), F.col("_clock").alias("clock"),
                           F.col("zip_code").alias("zip_code"), *ident,
-                          F.col("ts_ms").alias("ts_ms"), F.col("amount").alias("amount"))
+                          F.col("ts_ms").alias("ts_ms"), F.col("amount").alias("amount"), *arrival)
     df = seqs.prior(seqs.frame, Prior(last={"_prev": (F.lit(True), prev_value)}))
     prev = F.col("_prev")
     inside = (F.col("expiry") == "never") | ((F.col("_clock") - prev["clock"]) < F.col("window_ms"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from armwatch.functions.amounts import is_small
 from armwatch.functions.time import utc_day
+from armwatch.operators.detect import annotate
 from armwatch.operators.sequence import KeyedSequence, Prior
 from armwatch.plans.alerts import SAME_ZIP_ALERTS_SQL, multi_rule_alerts, same_zip_alerts
 from armwatch.plans.explain import alert_evidence
@@ -71,6 +72,21 @@ def alerts_per_rule_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("alerts"), F.countDistinct("account_id").alias("accounts")))
 
 
+def alert_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of the alert: same-zip alerts, and the arrival-clock delay
+    from the arming small transaction to the alerting one (approximate median
+    and 99th percentile, exact maximum).  It tells how quickly a live detector
+    must react and how long arming state must survive on the arrival clock."""
+    a = annotate(read_txn_feed(spark, data_dir), SAME_ZIP).filter("_alert")
+    lat = a.select(utc_day(F.col("ts_ms")).alias("day"),
+                   (F.col("ingest_ms") - F.col("_prev.ingest_ms")).alias("latency_ms"))
+    q = F.percentile_approx("latency_ms", [0.5, 0.99], QUANTILE_ACCURACY)
+    return lat.groupBy("day").agg(F.count(F.lit(1)).alias("alerts"), q.alias("q"),
+                                  F.max("latency_ms").alias("max_latency_ms")).select(
+        "day", "alerts", F.col("q")[0].alias("p50_latency_ms"), F.col("q")[1].alias("p99_latency_ms"),
+        "max_latency_ms")
+
+
 SWEEP_SMALL = (1.0, 2.0, 5.0, 10.0)
 SWEEP_LARGE = (100.0, 200.0, 300.0, 500.0)
 SWEEP_WINDOWS = (60_000, 300_000, 3_600_000)
