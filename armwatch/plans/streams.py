@@ -27,10 +27,15 @@ def _paths(spark, label) -> StreamPaths:
 
 def run_same_zip_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, *,
                               glob: str = "txn_feed.parquet", max_files_per_trigger: int | None = 1,
-                              available_now: bool = True, rule=SAME_ZIP, name: str = "same_zip_alerts"):
-    """The deployed job: feed folder -> same-zip alerts table -> alert log."""
+                              available_now: bool = True, rule=SAME_ZIP, name: str = "same_zip_alerts",
+                              max_lateness_ms: int | None = None):
+    """The deployed job: feed folder -> same-zip alerts table -> alert log.
+
+    ``max_lateness_ms`` (how far event time may lag arrival) lets armed state
+    expire by watermark; without it only idle state is dropped."""
     txns = read_stream(spark, source_dir, TXN_FEED, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    q1 = start_detector(spark, txns, rule, paths, name=name, available_now=available_now)
+    q1 = start_detector(spark, txns, rule, paths, name=name, available_now=available_now,
+                        max_lateness_ms=max_lateness_ms)
     if not available_now:
         return [q1, start_alert_log(spark, paths, ALERT_SCHEMA, name=name + "_log", available_now=False)]
     wait_all([q1])

@@ -109,22 +109,58 @@ def walk(rows: pd.DataFrame, state: tuple | None, order: list[str]):
     return hits, (list(pos), armed, arm_clock, arm_zip, rem, sorted(deadlines))
 
 
+def settle(state: tuple, horizon: int, window: int, expiry: str):
+    """Apply now what any later row (clock at or above ``horizon``) would do
+    first: an expired refresh arming can no longer alert, and stacked deadlines
+    at or below the horizon would fire.  Returns the state, or None."""
+    pos, armed, arm_clock, arm_zip, rem, deadlines = state
+    deadlines = set(deadlines or [])
+    if expiry == "stacked":
+        due = {d for d in deadlines if d <= horizon}
+        if due:
+            deadlines -= due
+            armed, arm_clock, arm_zip, rem = False, None, None, None
+    elif expiry == "refresh" and armed and arm_clock + window <= horizon:
+        armed, arm_clock, arm_zip = False, None, None
+    if not armed and not deadlines:
+        return None
+    return (list(pos) if pos is not None else None, armed, arm_clock, arm_zip, rem, sorted(deadlines))
+
+
+def _next_change(state: tuple, window: int, expiry: str):
+    _, armed, arm_clock, _, _, deadlines = state
+    if expiry == "stacked" and deadlines:
+        return min(deadlines)
+    if expiry == "refresh" and armed:
+        return arm_clock + window
+    return None
+
+
 def stream_alerts(stream: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
-                  columns=None) -> DataFrame:
+                  columns=None, max_lateness_ms: int | None = None) -> DataFrame:
     """Streaming alerts of one or more rules; ``rule_name`` plus ``columns``.
 
     ``stream`` must already be free of repeated deliveries (see
     :func:`armwatch.streaming.jobs.dedup_deliveries`).  Order columns must be
     integral; within an account they must rise from one micro-batch to the
     next, as they do when the feed is delivered in arrival order.
+
+    ``max_lateness_ms`` states how far a row's clock may lag its arrival
+    (0 for the arrival clock).  With it, and the ``_arrival_ts`` watermark
+    column that :func:`~armwatch.streaming.jobs.dedup_deliveries` keeps on
+    request, armed state that no admissible later row can use is evicted by an
+    event-time timeout.  Without it only idle state is removed, which is exact
+    for any lateness.
     """
     rules = collect_rules(rules)
     order = order_columns(order)
     cols = list(columns or ALERT_COLUMNS)
     nn = non_neutral_rows(stream, rules, clock)
     needed = []
+    timed = max_lateness_ms is not None
+    extra = ["_arrival_ts"] if timed else []
     for c in ["rule_name", "account_id", *order, "_small", "_clock", "zip_code", "window_ms",
-              "match_zip", "expiry", *cols]:
+              "match_zip", "expiry", *cols, *extra]:
         if c not in needed:
             needed.append(c)
     src = nn.select(*needed)
@@ -132,17 +168,33 @@ def stream_alerts(stream: DataFrame, rules, *, order="arrival", clock: str = "ts
     out_schema = T.StructType(out_fields)
     out_names = [f.name for f in out_fields]
 
+    # Only plain values go into the function shipped to the executors.
+    rule_params = {r.name: (int(r.window_ms), r.expiry) for r in rules}
+    lateness = int(max_lateness_ms) if timed else None
+    empty = {n: pd.Series([], dtype=object) for n in out_names}
+
     def fn(key, pdfs, state):
-        chunks = list(pdfs)
-        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        prev = tuple(state.get) if state.exists else None
-        hits, new_state = walk(pdf, prev, order)
+        window, expiry = rule_params[key[0]]
+        if state.hasTimedOut:
+            pdf, hits, new_state = None, [], tuple(state.get)
+        else:
+            chunks = list(pdfs)
+            pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+            prev = tuple(state.get) if state.exists else None
+            hits, new_state = walk(pdf, prev, order)
+        if timed and new_state is not None:
+            wm = state.getCurrentWatermarkMs()
+            new_state = settle(new_state, wm - lateness, window, expiry)
         if new_state is None:
             if state.exists:
                 state.remove()
         else:
             state.update(new_state)
-        yield pdf[out_names].take(hits)
+            nxt = _next_change(new_state, window, expiry) if timed else None
+            if nxt is not None:
+                state.setTimeoutTimestamp(max(nxt + lateness, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(empty) if pdf is None else pdf[out_names].take(hits)
 
+    mode = GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout
     return (src.groupBy("rule_name", "account_id")
-            .applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", mode))

@@ -54,13 +54,16 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *, glob:
 
 
 def dedup_deliveries(stream: DataFrame, ids=("seq",), clock_ms: str = "ingest_ms",
-                     delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                     delay: str = DEFAULT_DEDUP_DELAY, keep_time: bool = False) -> DataFrame:
     """Drop repeated deliveries (same ids) with state bounded by a watermark
     on the arrival clock.  A copy carries its original's arrival time, so one
-    arriving after the watermark has passed is late and dropped as well."""
+    arriving after the watermark has passed is late and dropped as well.
+    ``keep_time`` keeps the watermarked ``_arrival_ts`` column for later
+    event-time timeouts."""
     ts = "_arrival_ts"
-    out = stream.withColumn(ts, F.timestamp_millis(F.col(clock_ms)) if clock_ms != ts else F.col(ts))
-    return out.withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(ids)).drop(ts)
+    out = stream.withColumn(ts, F.timestamp_millis(F.col(clock_ms)))
+    out = out.withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(ids))
+    return out if keep_time else out.drop(ts)
 
 
 def write_append(df: DataFrame, path: str, checkpoint: str, *, name: str | None = None,
@@ -90,7 +93,8 @@ def wait_all(queries, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
 def start_detector(spark: SparkSession, txns: DataFrame, rules, paths: StreamPaths, *,
                    name: str, columns=None, order="arrival", clock="ts_ms",
                    ids=("seq",), arrival_ms: str = "ingest_ms", dedup_delay: str = DEFAULT_DEDUP_DELAY,
-                   available_now: bool = True, keep_rule: bool = False) -> StreamingQuery:
+                   available_now: bool = True, keep_rule: bool = False,
+                   max_lateness_ms: int | None = None) -> StreamingQuery:
     """Deduplicate, detect and append alerts to ``paths.sink('alerts')``.
 
     Rows that are neutral under every rule can never change a state, so they
@@ -102,8 +106,10 @@ def start_detector(spark: SparkSession, txns: DataFrame, rules, paths: StreamPat
     for r in rules:
         relevant = relevant | is_small(F.col("amount"), r.small_below) | is_large(
             F.col("amount"), r.large_from, r.large_inclusive)
-    clean = dedup_deliveries(txns.filter(relevant), ids, arrival_ms, dedup_delay)
-    alerts = stream_alerts(clean, rules, order=order, clock=clock, columns=cols)
+    timed = max_lateness_ms is not None
+    clean = dedup_deliveries(txns.filter(relevant), ids, arrival_ms, dedup_delay, keep_time=timed)
+    alerts = stream_alerts(clean, rules, order=order, clock=clock, columns=cols,
+                           max_lateness_ms=max_lateness_ms)
     if not keep_rule:
         alerts = alerts.select(*cols)
     return write_append(alerts, paths.sink("alerts"), paths.checkpoint("alerts"), name=name,

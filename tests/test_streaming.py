@@ -104,3 +104,20 @@ def test_stream_keeps_state_only_for_armed_accounts(spark, data_root):
             AND (amount < 10.0 OR amount >= 500.0)
           GROUP BY account_id) WHERE last_small""").fetchall()}
     assert {a for a, _ in kept} == want
+
+
+@pytest.mark.parametrize("rule", [SAME_ZIP, SAME_ZIP.but(expiry="stacked")], ids=["refresh", "stacked"])
+def test_lateness_bound_evicts_armed_state_without_changing_alerts(spark, data_root, rule):
+    data_dir = f"{data_root}/{SF}"
+    staging = tempfile.mkdtemp(prefix="feed-split-")
+    _split(f"{data_dir}/txn_feed.parquet", staging, 4, ["seq"])
+    bounded = StreamPaths(tempfile.mkdtemp(prefix="late-out-"))
+    run_same_zip_alert_stream(spark, staging, bounded, glob="part-*.parquet", rule=rule,
+                              max_lateness_ms=7 * 86_400_000)
+    plain = StreamPaths(tempfile.mkdtemp(prefix="plain-out-"))
+    run_same_zip_alert_stream(spark, staging, plain, glob="part-*.parquet", rule=rule)
+    got = _seqs(spark.read.schema(ALERT_SCHEMA).parquet(bounded.sink("alerts")))
+    assert got == _seqs(spark.read.schema(ALERT_SCHEMA).parquet(plain.sink("alerts")))
+    kept_bounded = spark.read.format("statestore").load(bounded.checkpoint("alerts")).count()
+    kept_plain = spark.read.format("statestore").load(plain.checkpoint("alerts")).count()
+    assert kept_bounded < kept_plain
