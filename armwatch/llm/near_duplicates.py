@@ -8,9 +8,11 @@ of a shingle is cut into blocks by the two shingles at the next positions (the
 order is circular), and a set reads only the blocks that continue as it does.  Two
 sets that reach the similarity differ in so few places that some three neighbours
 are always the same in both: for sets up to ``INDEXED_POSITIONS`` this is certain, and for
-larger ones, where only the lowest positions are indexed, a pair is missed with a
-probability below 1e-10.  Passages that many unrelated texts share seldom lie
-three in a row, so their long lists are skipped.
+larger ones, where only the lowest positions are indexed, a pair right at the
+similarity is missed with a probability below 1e-7.  Linked sets share several
+blocks, so a set leaves out its longest ones: as many as it can spare with
+certainty, and up to ``SPARED_BLOCKS`` that hold more than ``LONG_BLOCK`` sets.  This skips
+the long lists of passages that many unrelated texts quote.
 
 *Answers from a similar set's answers.*  In each block, all sets are compared with
 the smallest one only.  A set that matches joins that centre's star, with its
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armwatch.llm import bit_filter
@@ -38,6 +40,9 @@ from armwatch.llm.storage import written
 
 INDEXED_POSITIONS = 64
 RUN = 3
+#: Blocks that two large linked sets share at least.
+SHARED_BLOCKS = 4
+SPARED_BLOCKS, LONG_BLOCK = 16, 64
 MAX_FILTER_BYTES = 64 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -134,12 +139,19 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     allowed = 1 - percent / 100
     linked = 100 * F.col("shared") >= percent * F.col("either")
     distance = 1 - F.col("shared") / F.col("either")
-    postings = sets.select("id", F.explode("blocks").alias("block")).repartition("block")
-    lists = postings.groupBy("block").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    filed = written(postings.join(lists.drop("last"), "block"), "index-lists")
+    postings = sets.select("id", "n", F.explode("blocks").alias("block")).repartition("block")
+    lists = postings.groupBy("block").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    # Each difference breaks at most RUN blocks, which is a bound for small sets.
+    shared = F.least(F.lit(SHARED_BLOCKS), F.ceil(F.col("n") * (1 - RUN * allowed) - 1e-9))
+    spared = F.least(F.col("n"), F.lit(INDEXED_POSITIONS)) * (SPARED_BLOCKS / INDEXED_POSITIONS)
+    longest_first = Window.partitionBy("id").orderBy(F.desc("length"), "block")
+    filed = written(postings.join(lists, "block").withColumn("place", F.row_number().over(longest_first))
+                    .where((F.col("place") >= shared) & ((F.col("place") > spared) | (F.col("length") <= LONG_BLOCK)))
+                    .select("id", "n", "block"), "index-lists")
 
     # One comparison a set: with the centre it meets in most blocks.
-    met = filed.where("id != centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("blocks"))
+    centres = filed.groupBy("block").agg(F.min("id").alias("centre"))
+    met = filed.join(centres, "block").where("id != centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("blocks"))
     nearest = written(met.groupBy("id").agg(F.max_by("centre", F.struct("blocks", -F.col("centre"))).alias("centre"))
                       .select(F.col("id").alias("a"), F.col("centre").alias("b")), "nearest-centres")
     members = filed.select("id").distinct()
@@ -149,28 +161,33 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     roots = connected_components(stars.select(F.col("id").alias("node"), F.col("star").alias("other")))
 
     # Blocks in which sets of different groups meet; what is linked already is skipped.
-    placed = (filed.select("id", "block").join(stars, "id", "left")
-              .join(roots.withColumnRenamed("node", "id"), "id", "left")
-              .select("id", "block", F.coalesce("star", "id").alias("star"), F.coalesce("away", F.lit(0.0)).alias("away"),
-                      F.coalesce("component", "id").alias("root")))
+    members = written(
+        members.join(stars, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("star", "id").alias("star"), F.coalesce("away", F.lit(0.0)).alias("away"),
+                F.coalesce("component", "id").alias("root")), "members")
+    placed = filed.join(members, "id")
     mixed = placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_lists = written(placed.join(mixed.select("block"), "block", "left_semi"), "open-lists")
-    met_stars = open_lists.groupBy("block", "star", "root").agg(F.max("away").alias("reach"))
-    side = lambda df, s: df.select("block", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "block"])
-    star_pairs = (side(met_stars, "a").join(side(met_stars, "b"), "block").where("star_a < star_b and root_a != root_b")
-                  .groupBy(F.col("star_a").alias("a"), F.col("star_b").alias("b"))
-                  .agg(F.max(F.col("reach_a") + F.col("reach_b")).alias("reach")))
+    meeting = placed.join(mixed.select("block"), "block", "left_semi").groupBy("block", "star", "root").agg(
+        F.max("away").alias("reach"), F.min("n").alias("least"), F.max("n").alias("most"))
+    side = lambda df, s: df.select(*[F.col(c).alias(c if c == "block" else f"{c}_{s}") for c in df.columns])
+    sizes_fit = (100 * F.col("most_a") >= percent * F.col("least_b")) & (100 * F.col("most_b") >= percent * F.col("least_a"))
+    meeting = written(meeting, "meeting-stars")
+    star_pairs = (side(meeting, "a").join(side(meeting, "b"), "block").where("star_a < star_b and root_a != root_b")
+                  .where(sizes_fit).select(F.col("star_a").alias("a"), F.col("star_b").alias("b")).distinct())
     compared = written(verifier.distances(star_pairs).withColumn("apart", distance), "star-pairs")
     between = compared.where(linked).select(F.col("a").alias("node"), F.col("b").alias("other"))
 
     # Members of two stars can be linked only if their distances to the centres bridge the gap.
-    near = compared.where(~linked & (F.col("reach") > 0) & (F.col("apart") <= F.col("reach") + allowed + 1e-9)).select(
-        F.col("a").alias("star_a"), F.col("b").alias("star_b"), "apart")
-    one, two = side(open_lists, "a"), side(open_lists, "b")
-    member_pairs = (one.join(near, "star_a").join(two, ["block", "star_b"])
-                    .where((F.col("away_a") + F.col("away_b") + allowed + 1e-9 >= F.col("apart"))
-                           & (F.col("away_a") + F.col("away_b") > 0))
-                    .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    slack = allowed + 1e-9
+    reach = members.groupBy("star").agg(F.max("away").alias("reach"))
+    near = (compared.where(~linked).select(F.col("a").alias("star_a"), F.col("b").alias("star_b"), "apart")
+            .join(side(reach, "a"), "star_a").join(side(reach, "b"), "star_b")
+            .where((F.col("reach_a") + F.col("reach_b") > 0) & (F.col("reach_a") + F.col("reach_b") + slack >= F.col("apart"))))
+    one, two = side(members, "a"), side(members, "b")
+    bridged = F.col("away_a") + F.col("away_b")
+    member_pairs = (near.join(one, "star_a").where(F.col("away_a") + F.col("reach_b") + slack >= F.col("apart"))
+                    .join(two, "star_b").where((bridged > 0) & (bridged + slack >= F.col("apart")))
+                    .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
     last = verifier.distances(member_pairs).where(linked).select(F.col("a").alias("node"), F.col("b").alias("other"))
     return stars.select(F.col("id").alias("node"), F.col("star").alias("other")).unionByName(between).unionByName(last)
 
