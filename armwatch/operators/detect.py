@@ -45,7 +45,6 @@ from armwatch.rules import Rule
 from armwatch.schema import ALERT_COLUMNS
 
 ORDERS = {"arrival": ["seq"], "event_time": ["ts_ms", "seq"]}
-MAX_RULES = 10_000
 
 RULE_FIELDS = ["rule_name", "small_below", "large_from", "large_inclusive",
                "window_ms", "match_zip", "expiry"]
@@ -63,19 +62,14 @@ def _rule_struct(rule: Rule) -> Column:
 
 
 def collect_rules(rules) -> list[Rule]:
-    """Rules from a Rule, a list of Rules or a rule table (size checked)."""
+    """Rules from a Rule, a list of Rules or a rule table, which is small."""
     if isinstance(rules, Rule):
         return [rules]
     if isinstance(rules, DataFrame):
-        rows = rules.select(*RULE_FIELDS).limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"rule table has more than {MAX_RULES} rows")
+        rows = rules.select(*RULE_FIELDS).collect()
         return [Rule(r.rule_name, r.small_below, r.large_from, r.large_inclusive,
                      int(r.window_ms), r.match_zip, r.expiry) for r in rows]
-    out = list(rules)
-    if len(out) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
-    return out
+    return list(rules)
 
 
 def non_neutral_rows(txns: DataFrame, rules: Iterable[Rule], clock: str = "ts_ms") -> DataFrame:

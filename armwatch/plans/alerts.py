@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from armwatch.operators.detect import collect_rules, detect
 from armwatch.rules import BASIC, SAME_ZIP
 from armwatch.schema import ALERT_COLUMNS, BASIC_ALERT_COLUMNS
+from armwatch.session import stored
 from armwatch.sources.tables import read_basic_feed, read_rules, read_txn_feed
 
 # The same-zip rule as plain SQL over txn_feed (refresh expiry, arrival
@@ -135,9 +136,9 @@ def basic_alerts_never(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of the rule table over the detailed feed in one pass."""
+    """Every rule of the rule table over the detailed feed in one pass; the alerts are also stored."""
     rules = collect_rules(read_rules(spark, data_dir))
-    return detect(read_txn_feed(spark, data_dir), rules).select("rule_name", *ALERT_COLUMNS)
+    return stored(detect(read_txn_feed(spark, data_dir), rules).select("rule_name", *ALERT_COLUMNS), "multi_rule_alerts")
 
 
 def _flags(txns: DataFrame, named_rules: dict, **kw) -> DataFrame:

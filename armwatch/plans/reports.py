@@ -104,7 +104,9 @@ def arming_candidates(txns: DataFrame, small_bounds, *, min_large: float,
     amount_j``, so every (s, L, window) result follows from these columns
     without running the detector per rule.
     """
-    t = txns.filter(F.col("account_id").isNotNull() & F.col("ts_ms").isNotNull())
+    # Rows between all small and all large bounds can change no rule of the family.
+    relevant = ~F.isnan("amount") & ((F.col("amount") < max(small_bounds)) | (F.col("amount") >= min_large))
+    t = txns.filter(F.col("account_id").isNotNull() & F.col("ts_ms").isNotNull() & relevant)
     seqs = KeyedSequence(t, ["account_id"], ["seq"], rows_per_chunk=rows_per_chunk, dedup=["seq"])
     smalls = [is_small(F.col("amount"), b) for b in small_bounds]
     last = {f"_k{i}": (sm, F.struct("ts_ms", "zip_code")) for i, sm in enumerate(smalls)}

@@ -1,9 +1,14 @@
-"""Streaming jobs as one-shot runs: each starts its queries with
-``availableNow``, writes below a fresh folder of the shared work folder, waits,
-and returns what the sinks hold as a batch DataFrame."""
+"""Streaming jobs as one-shot runs: each starts its queries with ``availableNow``,
+waits, and returns what the sinks hold as a batch DataFrame.
+
+A job keeps outputs and checkpoints below ``paths``.  Called again with the same
+``paths`` it resumes and reads only new input; by default it starts afresh in a new
+folder of the shared work folder."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +16,7 @@ from armwatch.functions.time import utc_day
 from armwatch.operators.detect import collect_rules
 from armwatch.rules import BASIC, SAME_ZIP
 from armwatch.schema import ALERT_SCHEMA, BASIC_ALERT_COLUMNS, BASIC_TXN_FEED, TXN_FEED, TXN_TOPIC
-from armwatch.session import fresh_path
+from armwatch.session import fresh_path, work_dir
 from armwatch.sources.tables import read_rules
 from armwatch.sources.topic import parse_messages, quarantined, valid_transactions
 from armwatch.streaming.detector import stream_alerts
@@ -25,15 +30,22 @@ def _paths(spark, label) -> StreamPaths:
     return StreamPaths(fresh_path(spark, label))
 
 
+def _source(spark, source_dir, table, schema, glob, max_files_per_trigger) -> DataFrame:
+    """The named table of ``source_dir``, or with ``glob`` the matching files right in it."""
+    if glob:
+        return read_stream(spark, source_dir, schema, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    return feed_stream(spark, source_dir, table, schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def run_same_zip_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, *,
-                              glob: str = "txn_feed.parquet", max_files_per_trigger: int | None = 1,
+                              glob: str | None = None, max_files_per_trigger: int | None = None,
                               available_now: bool = True, rule=SAME_ZIP, name: str = "same_zip_alerts",
                               max_lateness_ms: int | None = None):
     """The deployed job: feed folder -> same-zip alerts table -> alert log.
 
     ``max_lateness_ms`` (how far event time may lag arrival) lets armed state
     expire by watermark; without it only idle state is dropped."""
-    txns = read_stream(spark, source_dir, TXN_FEED, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    txns = _source(spark, source_dir, "txn_feed", TXN_FEED, glob, max_files_per_trigger)
     q1 = start_detector(spark, txns, rule, paths, name=name, available_now=available_now,
                         max_lateness_ms=max_lateness_ms)
     if not available_now:
@@ -44,16 +56,16 @@ def run_same_zip_alert_stream(spark: SparkSession, source_dir: str, paths: Strea
     return [q1, q2]
 
 
-def same_zip_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_zip_alert_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Same-zip alerts produced by the streaming detector over the feed folder."""
-    paths = _paths(spark, "same_zip_alert_stream")
+    paths = paths or _paths(spark, "same_zip_alert_stream")
     run_same_zip_alert_stream(spark, data_dir, paths)
     return spark.read.schema(ALERT_SCHEMA).parquet(paths.sink("alerts"))
 
 
-def basic_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def basic_alert_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Basic alerts produced by the streaming detector over the basic feed."""
-    paths = _paths(spark, "basic_alert_stream")
+    paths = paths or _paths(spark, "basic_alert_stream")
     raw = feed_stream(spark, data_dir, "basic_txn_feed", BASIC_TXN_FEED)
     txns = raw.withColumn("zip_code", F.lit(None).cast("string"))
     q = start_detector(spark, txns, BASIC, paths, name="basic_alerts")
@@ -67,10 +79,10 @@ def basic_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(paths.sink("alerts")).select(*[f.name for f in schema.fields])
 
 
-def multi_rule_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_rule_alert_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """All rules of the rule table (read once at start) applied to the feed stream."""
     rules = collect_rules(read_rules(spark, data_dir))
-    paths = _paths(spark, "multi_rule_alert_stream")
+    paths = paths or _paths(spark, "multi_rule_alert_stream")
     txns = feed_stream(spark, data_dir)
     q = start_detector(spark, txns, rules, paths, name="multi_rule_alerts", keep_rule=True)
     wait_all([q])
@@ -78,24 +90,29 @@ def multi_rule_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(paths.sink("alerts"))
 
 
-def alert_backfill(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+def alert_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the same-zip detector (no expiry, as a bounded run) once over the
-    stored history and stop.  Running again with the same ``paths`` finds the
-    input already consumed, so the stored alerts stay the same."""
-    paths = paths or _paths(spark, "alert_backfill")
-    txns = read_stream(spark, data_dir, TXN_FEED, glob="txn_feed.parquet")
-    q = start_detector(spark, txns, SAME_ZIP.but(expiry="never"), paths, name="alert_backfill")
+    stored history and stop.
+
+    The alerts become the newest version below ``out_dir`` (by default one fixed
+    folder of the work folder) and so replace an earlier run's for readers of
+    :func:`latest_version`; an unfinished run changes nothing."""
+    out_dir = out_dir or f"{work_dir(spark)}/alert_backfill"
+    paths = _paths(spark, "alert_backfill_run")
+    q = start_detector(spark, feed_stream(spark, data_dir), SAME_ZIP.but(expiry="never"), paths, name="alert_backfill")
     wait_all([q])
-    return spark.read.schema(ALERT_SCHEMA).parquet(paths.sink("alerts")).select(
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(paths.sink("alerts")).select(
         "account_id", "seq", "ts_ms", "zip_code", "amount")
+    alerts.write.parquet(f"{out_dir}/version={time.time_ns():020d}")
+    return latest_version(spark, out_dir, alerts.schema)
 
 
 TOPIC_ALERT_COLUMNS = ["topic_partition", "msg_offset", "account_id", "ts_ms", "zip_code", "amount"]
 
 
 def run_topic_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, *,
-                           glob: str = "txn_topic.parquet", max_files_per_trigger: int | None = 1):
-    raw = read_stream(spark, source_dir, TXN_TOPIC, glob=glob, max_files_per_trigger=max_files_per_trigger)
+                           glob: str | None = None, max_files_per_trigger: int | None = None):
+    raw = _source(spark, source_dir, "txn_topic", TXN_TOPIC, glob, max_files_per_trigger)
     unique = dedup_deliveries(raw.withColumn("_bt_ms", F.unix_millis("broker_ts")),
                               ids=("topic_partition", "msg_offset"), clock_ms="_bt_ms").drop("_bt_ms")
     parsed = parse_messages(unique)
@@ -108,9 +125,9 @@ def run_topic_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPa
     wait_all([q_bad, q_alerts])
 
 
-def topic_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_alert_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Same-zip alerts straight from raw broker messages (bad ones quarantined)."""
-    paths = _paths(spark, "topic_alert_stream")
+    paths = paths or _paths(spark, "topic_alert_stream")
     run_topic_alert_stream(spark, data_dir, paths)
     schema = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                            T.StructField("msg_offset", T.LongType())] +
@@ -118,21 +135,24 @@ def topic_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(paths.sink("alerts"))
 
 
-def feed_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_dedup_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """The feed as a stream with repeated deliveries of a seq removed."""
-    paths = _paths(spark, "feed_dedup_stream")
+    paths = paths or _paths(spark, "feed_dedup_stream")
     q = write_append(dedup_deliveries(feed_stream(spark, data_dir)), paths.sink("feed"),
                      paths.checkpoint("feed"), name="feed_dedup")
     wait_all([q])
     return spark.read.schema(TXN_FEED).parquet(paths.sink("feed"))
 
 
-def transactions_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1,
-                        max_bytes_per_trigger: str | None = None) -> DataFrame:
-    """Stored transactions replayed as a stream in bounded micro-batches."""
-    paths = _paths(spark, "transactions_stream")
-    src = read_stream(spark, data_dir, TXN_FEED, glob="txn_feed.parquet",
-                      max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
+def transactions_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None, paths: StreamPaths | None = None) -> DataFrame:
+    """Stored transactions replayed as a stream in micro-batches of so many files or bytes
+    (by default 1 GB); only one of the two limits can be set."""
+    paths = paths or _paths(spark, "transactions_stream")
+    if not max_files_per_trigger and not max_bytes_per_trigger:
+        max_bytes_per_trigger = 1 << 30
+    src = feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger,
+                      max_bytes_per_trigger=max_bytes_per_trigger)
     q = write_append(src, paths.sink("feed"), paths.checkpoint("feed"), name="transactions")
     wait_all([q])
     return spark.read.schema(TXN_FEED).parquet(paths.sink("feed"))
@@ -143,31 +163,32 @@ COUNT_SCHEMA = "zip_code string, day date, account_id bigint, alerts bigint"
 
 def _write_snapshot(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{root}/version={batch_id:012d}")
+        # A replayed batch becomes a newer version of its own and leaves the first attempt alone.
+        batch.write.parquet(f"{root}/version={batch_id:012d}-{time.time_ns():020d}")
     return write
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Newest complete version written by :func:`alert_counts_stream`."""
+def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest complete ``version=`` folder below ``root``; empty if there is none."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(path)
+    versions = sorted(s.getPath().getName() for s in (fs.listStatus(path) if fs.exists(path) else [])
                       if s.getPath().getName().startswith("version=")
                       and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
     if not versions:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/{versions[-1]}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{versions[-1]}")
 
 
-def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_counts_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Live same-zip alert counts per zip and UTC day.
 
     The detector appends alerts; a second query keeps per (zip, day, account)
     counts in its state store and, each micro-batch, writes the whole updated
     table as a new version.  The newest version is the current table.
     """
-    paths = _paths(spark, "alert_counts_stream")
+    paths = paths or _paths(spark, "alert_counts_stream")
     run_same_zip_alert_stream(spark, data_dir, paths)
     alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(paths.sink("alerts"))
     counts = (alerts.groupBy("zip_code", utc_day(F.col("ts_ms")).alias("day"), "account_id")
@@ -175,14 +196,15 @@ def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (counts.writeStream.outputMode("complete").option("checkpointLocation", paths.checkpoint("counts"))
          .foreachBatch(_write_snapshot(paths.sink("counts"))).trigger(availableNow=True).start())
     wait_all([q])
-    snap = latest_snapshot(spark, paths.sink("counts"))
+    snap = latest_version(spark, paths.sink("counts"), COUNT_SCHEMA)
     return snap.groupBy("zip_code", "day").agg(F.sum("alerts").cast("long").alias("alerts"),
                                                F.count(F.lit(1)).alias("accounts"))
 
 
-def watermarked_alert_stream(spark: SparkSession, data_dir: str, lateness: str = "10 minutes") -> DataFrame:
+def watermarked_alert_stream(spark: SparkSession, data_dir: str, lateness: str = "10 minutes",
+                             paths: StreamPaths | None = None) -> DataFrame:
     """Streaming same-zip detection in event-time order with a lateness bound."""
-    paths = _paths(spark, "watermarked_alert_stream")
+    paths = paths or _paths(spark, "watermarked_alert_stream")
     # The event-time operator skips repeats itself, so no second watermark.
     txns = feed_stream(spark, data_dir)
     q = write_append(event_time_alerts(txns, lateness=lateness), paths.sink("alerts"),
@@ -191,13 +213,13 @@ def watermarked_alert_stream(spark: SparkSession, data_dir: str, lateness: str =
     return spark.read.schema(ALERT_SCHEMA).parquet(paths.sink("alerts"))
 
 
-def armed_state_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def armed_state_snapshot_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """The streaming detector's per-account state, read from its checkpoint.
 
     Spark's state data source reads the state store of a running (or stopped)
     query, so the live arming state is a table without extra sinks.
     """
-    paths = _paths(spark, "armed_state_snapshot_stream")
+    paths = paths or _paths(spark, "armed_state_snapshot_stream")
     run_same_zip_alert_stream(spark, data_dir, paths)
     state = spark.read.format("statestore").load(paths.checkpoint("alerts"))
     return state.select(F.col("key.rule_name").alias("rule_name"), F.col("key.account_id").alias("account_id"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from armwatch.functions.text import (
 from armwatch.operators.detect import detect
 from armwatch.plans.alerts import same_zip_alerts
 from armwatch.rules import SAME_ZIP
-from armwatch.session import fresh_path
+from armwatch.session import fresh_path, stored
 from armwatch.sources.tables import distinct_deliveries, read_txn_feed
 
 
@@ -20,37 +19,40 @@ def write_lines(df: DataFrame, path: str) -> None:
     df.select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
 
 
-def _maybe_write(lines: DataFrame, out_dir: str | None) -> DataFrame:
-    if out_dir:
-        write_lines(lines, out_dir)
-    return lines
+def _printed(lines: DataFrame, out_dir: str | None, label: str) -> DataFrame:
+    """``lines``, also written as text to ``out_dir`` or a new folder of the work folder."""
+    kept = stored(lines, label)
+    write_lines(kept, out_dir or fresh_path(lines.sparkSession, f"{label}-text"))
+    return kept
 
 
 def transaction_echo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every delivery rendered as the labelled transaction record line
-    (also written as a text folder when ``out_dir`` is given)."""
+    and written as a text folder."""
     t = distinct_deliveries(read_txn_feed(spark, data_dir))
-    return _maybe_write(t.select("seq", transaction_echo_line().alias("line")), out_dir)
+    return _printed(t.select("seq", transaction_echo_line().alias("line")), out_dir, "transaction_echo")
 
 
 def alert_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each same-zip alert as the fraud log line (optionally written as text)."""
-    return _maybe_write(same_zip_alerts(spark, data_dir).select("seq", alert_log_line().alias("line")), out_dir)
+    """Each same-zip alert as the fraud log line, also written as text."""
+    return _printed(same_zip_alerts(spark, data_dir).select("seq", alert_log_line().alias("line")), out_dir,
+                    "alert_log")
 
 
 def alert_record_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each same-zip alert as labelled record text (optionally written as text)."""
-    return _maybe_write(same_zip_alerts(spark, data_dir).select("seq", alert_record_text().alias("line")), out_dir)
+    """Each same-zip alert as labelled record text, also written as text."""
+    return _printed(same_zip_alerts(spark, data_dir).select("seq", alert_record_text().alias("line")), out_dir,
+                    "alert_records")
 
 
 def fan_out(txns: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Send one input to a transaction printout and, through the same-zip
     detector (no expiry, as in a bounded run), to an alert printout.
 
-    The deduplicated input is persisted so that both outputs read it once.
+    The deduplicated input is stored so that both outputs read it once.
     With ``out_dir`` both printouts are written as text folders.
     """
-    once = distinct_deliveries(txns).persist(StorageLevel.MEMORY_AND_DISK)
+    once = stored(distinct_deliveries(txns), "fan_out_input")
     printed = once.select(F.lit("transaction").alias("sink"), "seq", transaction_block().alias("block"))
     alerts = detect(once, SAME_ZIP.but(expiry="never"))
     alerted = alerts.select(F.lit("alert").alias("sink"), "seq", alert_block().alias("block"))

@@ -2,9 +2,9 @@
 
 Every job reads a folder as a file stream with a fixed schema and writes
 append-only file sinks, each with its own checkpoint, so a stopped job resumes
-where it left off and a sink never holds an alert twice.  ``run`` starts the
-queries and waits for them with a bound; with ``available_now=True`` they stop
-once the input present at start has been consumed, as a backfill does.
+where it left off and a sink never holds an alert twice.  With
+``available_now=True`` a job stops once the input present at start has been
+consumed, as a backfill does; otherwise it runs until it is stopped.
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ from armwatch.functions.amounts import is_large, is_small
 from armwatch.functions.text import alert_log_line
 from armwatch.operators.detect import collect_rules
 from armwatch.schema import ALERT_COLUMNS, TXN_FEED
+from armwatch.sources.tables import table_path
 from armwatch.streaming.detector import stream_alerts
 
-DEFAULT_DEDUP_DELAY = "1 day"
-DEFAULT_TIMEOUT_S = 1800
-
 
 @dataclass
 class StreamPaths:
@@ -41,7 +39,7 @@ class StreamPaths:
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *, glob: str | None = None,
                 max_files_per_trigger: int | None = None,
-                max_bytes_per_trigger: str | None = None) -> DataFrame:
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream with a fixed schema and bounded batches."""
     reader = spark.readStream.schema(schema).format("parquet")
     if glob:
@@ -54,15 +52,19 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *, glob:
 
 
 def dedup_deliveries(stream: DataFrame, ids=("seq",), clock_ms: str = "ingest_ms",
-                     delay: str = DEFAULT_DEDUP_DELAY, keep_time: bool = False) -> DataFrame:
-    """Drop repeated deliveries (same ids) with state bounded by a watermark
-    on the arrival clock.  A copy carries its original's arrival time, so one
-    arriving after the watermark has passed is late and dropped as well.
-    ``keep_time`` keeps the watermarked ``_arrival_ts`` column for later
-    event-time timeouts."""
+                     delay: str | None = None, keep_time: bool = False) -> DataFrame:
+    """Drop repeated deliveries (same ids).
+
+    By default this is exact for any order and any split into batches; the state
+    store keeps the ids of all deliveries.  Where the arrival clock is known to
+    rise from batch to batch up to ``delay``, stating it bounds the state: rows
+    that arrive later than that are dropped.  ``keep_time`` keeps the watermarked
+    ``_arrival_ts`` column for later event-time timeouts."""
     ts = "_arrival_ts"
-    out = stream.withColumn(ts, F.timestamp_millis(F.col(clock_ms)))
-    out = out.withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(ids))
+    if delay is None and not keep_time:
+        return stream.dropDuplicates(list(ids))
+    out = stream.withColumn(ts, F.timestamp_millis(F.col(clock_ms))).withWatermark(ts, delay or "0 seconds")
+    out = out.dropDuplicatesWithinWatermark(list(ids)) if delay else out.dropDuplicates(list(ids))
     return out if keep_time else out.drop(ts)
 
 
@@ -79,20 +81,15 @@ def write_append(df: DataFrame, path: str, checkpoint: str, *, name: str | None
     return w.start()
 
 
-def wait_all(queries, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for availableNow queries to finish; fail loudly on error or hang."""
+def wait_all(queries) -> None:
+    """Wait until the queries end; a failed one raises its error."""
     for q in queries:
-        done = q.awaitTermination(timeout_s)
-        if not done:
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
-        if q.exception() is not None:
-            raise q.exception()
+        q.awaitTermination()
 
 
 def start_detector(spark: SparkSession, txns: DataFrame, rules, paths: StreamPaths, *,
                    name: str, columns=None, order="arrival", clock="ts_ms",
-                   ids=("seq",), arrival_ms: str = "ingest_ms", dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                   ids=("seq",), arrival_ms: str = "ingest_ms", dedup_delay: str | None = None,
                    available_now: bool = True, keep_rule: bool = False,
                    max_lateness_ms: int | None = None) -> StreamingQuery:
     """Deduplicate, detect and append alerts to ``paths.sink('alerts')``.
@@ -126,6 +123,14 @@ def start_alert_log(spark: SparkSession, paths: StreamPaths, schema: T.StructTyp
 
 
 def feed_stream(spark: SparkSession, data_dir: str, table: str = "txn_feed", schema=TXN_FEED,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    return read_stream(spark, data_dir, schema, glob=f"{table}.parquet",
-                       max_files_per_trigger=max_files_per_trigger)
+                **limits) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of part files.
+
+    ``limits`` are those of :func:`read_stream`.  A table that does not exist fails.
+    """
+    path = table_path(data_dir, table)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return read_stream(spark, path, schema, **limits)
+    return read_stream(spark, data_dir, schema, glob=f"{table}.parquet", **limits)
