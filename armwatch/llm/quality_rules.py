@@ -30,17 +30,23 @@ SAMPLE_ROWS = 500
 
 @dataclass(frozen=True)
 class Rule:
+    """``rejects`` is an SQL condition over the measures and ``text``."""
+
     name: str
-    rejects: Column
+    rejects: str
+
+
+def _count_sql(chars: str) -> str:
+    return f"(char_length(text) - char_length(translate(text, '{chars}', '')))"
 
 
 #: Rules on top of the length and repetition limits.  Each is far outside what prose shows.
 RULES = (
-    Rule("symbols", F.col("n_symbols") > 0.3 * F.col("n_words")),
-    Rule("repeated_lines", F.col("n_dup_lines") > 3 + 0.3 * count_chars(F.col("text"), "\n")),
-    Rule("word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
-    Rule("exclamations", count_chars(F.col("text"), "!") > 0.3 * F.col("n_words")),
-    Rule("capitals", count_chars(F.col("text"), ASCII_UPPER) > 0.5 * F.col("word_chars")),
+    Rule("symbols", "n_symbols > 0.3 * n_words"),
+    Rule("repeated_lines", f"n_dup_lines > 3 + 0.3 * {_count_sql(chr(10))}"),
+    Rule("word_length", "NOT word_chars BETWEEN 2 * n_words AND 20 * n_words"),
+    Rule("exclamations", f"{_count_sql('!')} > 0.3 * n_words"),
+    Rule("capitals", f"{_count_sql(ASCII_UPPER)} > 0.5 * word_chars"),
 )
 
 
@@ -108,12 +114,12 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ..
                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` with the measures, ``base_failed`` and ``kept``.
 
-    ``rules`` may use the measures and a column ``text``.  Only the order of the
+    Only the order of the
     rules comes from the sample of ``sample_rows`` rows; every row is judged.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     ordered = order_rules(text_measures(docs.limit(sample_rows), text_col).withColumn("text", text), rules)
     measured = text_measures(docs, text_col).withColumn("_row_text", F.col(text_col)).withColumn("text", text)
-    cascade = reduce(lambda any_, rule: any_ | rule.rejects, ordered, base_failed())
+    cascade = reduce(lambda any_, rule: any_ | F.expr(rule.rejects), ordered, base_failed())
     judged = measured.withColumns({"base_failed": base_failed(), "kept": ~cascade})
     return judged.withColumn(text_col, F.col("_row_text")).drop("_row_text", *({"text"} - set(docs.columns)))
