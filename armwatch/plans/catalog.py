@@ -21,7 +21,7 @@ JOB_NAMES = (
     "alert_record_export", "fan_out_report", "transactions_stream", "same_zip_alert_stream",
     "basic_alert_stream", "multi_rule_alert_stream", "topic_alert_stream", "alert_backfill",
     "feed_dedup_stream", "alert_counts_stream", "watermarked_alert_stream", "armed_state_snapshot_stream", "stacked_segment_sizes",
-    "alert_latency_by_day",
+    "alert_latency_by_day", "hot_account_share_by_day",
 )
 
 

@@ -3,7 +3,7 @@ amount profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armwatch.functions.amounts import amount_class, is_large, is_small
@@ -33,6 +33,18 @@ def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("zip_code").alias("zips"))
 
 
+def hot_account_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day, every account's share and rank of the rows that are small or large
+    under the same-zip rule: how far hot accounts have to be split."""
+    r = SAME_ZIP
+    acts = is_small(F.col("amount"), r.small_below) | is_large(F.col("amount"), r.large_from, r.large_inclusive)
+    rows = (_feed(spark, data_dir).where(F.col("account_id").isNotNull() & acts)
+            .groupBy(utc_day(F.col("ingest_ms")).alias("day"), "account_id").agg(F.count(F.lit(1)).alias("rows")))
+    day = Window.partitionBy("day")
+    return rows.select("day", "account_id", "rows", (F.col("rows") / F.sum("rows").over(day)).alias("share"),
+                       F.rank().over(day.orderBy(F.desc("rows"))).cast("long").alias("rank"))
+
+
 def daily_amount_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and same-zip class: rows and total amount (NaN left out)."""
     r = SAME_ZIP
@@ -206,3 +218,15 @@ SELECT CASE WHEN zip_code IS NULL THEN 'null'
        count(*) AS rows, count(DISTINCT account_id) AS accounts
 FROM d GROUP BY ALL
 """
+
+# Each account's share of a day's small and large rows, by arrival day.
+HOT_ACCOUNT_SHARE_BY_DAY_SQL = """
+WITH n AS (
+  SELECT CAST(make_timestamp(ingest_ms * 1000) AS DATE) AS day, account_id, count(DISTINCT seq) AS rows
+  FROM txn_feed
+  WHERE account_id IS NOT NULL AND lower(CAST(amount AS VARCHAR)) NOT LIKE '%nan%' AND (amount < 10.0 OR amount >= 500.0)
+  GROUP BY ALL)
+SELECT day, account_id, rows, rows / sum(rows) OVER (PARTITION BY day) AS share,
+       rank() OVER (PARTITION BY day ORDER BY rows DESC) AS rank
+FROM n
+"""
