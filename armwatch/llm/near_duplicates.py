@@ -14,11 +14,14 @@ blocks, so a set leaves out its longest ones: as many as it can spare with
 certainty, and up to ``SPARED_BLOCKS`` that hold more than ``LONG_BLOCK`` sets.  This skips
 the long lists of passages that many unrelated texts quote.
 
-*Answers from a similar set's answers.*  In each block, all sets are compared with
-the smallest one only.  A set that matches joins that centre's star, with its
-distance known.  Jaccard distance is a metric, so whole stars are then compared by
-their centres: a pair of members is looked at only where the distances to the
-centres leave room for a link.  A group of copies costs one comparison a member.
+*Answers from a similar set's answers.*  In each block, sets are compared with the
+centre only: the set whose lists are the longest, as an original's are.  What a set matches is then worked out from its
+difference to the centre: two sets differ exactly where their differences to the
+centre differ, so two of them that are linked, but not both linked to the centre,
+must share some of the shingles that set them apart from it.  Only sets that meet
+in the first few of those (what a set adds comes first, then what it lacks) are
+compared.  A group of copies costs one comparison a member, and so does a family
+of texts that were edited from one original, each in another way.
 
 Defined results: texts without words have an empty set and are linked with
 nothing; texts shorter than a shingle are one shingle; a null text counts as empty.
@@ -95,24 +98,64 @@ def _whole_sets(text: Column, width: int) -> Column:
     return of(text)
 
 
+def difference(one: np.ndarray, centre: np.ndarray, percent: int) -> tuple[int, int, np.ndarray]:
+    """Sizes of intersection and union, and the first shingles that set ``one`` apart from ``centre``.
+
+    A set linked with ``one`` differs from it in at most ``most_differences``
+    shingles, so one more than that many are enough to meet it.
+    """
+    added = one[~np.isin(one, centre)]
+    lacking = centre[~np.isin(centre, one)]
+    first = np.concatenate([added, lacking])[:most_differences(len(one), percent) + 1]
+    return len(one) - len(added), len(centre) + len(added), first
+
+
+def most_differences(n: int | Column, percent: int) -> int | Column:
+    """The most shingles in which a set of ``n`` can differ from one that is linked with it."""
+    if isinstance(n, Column):
+        return F.floor(n * (100 - percent) / percent)
+    return n * (100 - percent) // percent
+
+
+def _differences(one: Column, centre: Column, percent: int) -> Column:
+    @F.pandas_udf("shared long, either long, first array<long>")
+    def of(ones: pd.Series, centres: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([difference(a, b, percent) for a, b in zip(ones, centres)],
+                            columns=["shared", "either", "first"])
+
+    return of(one, centre)
+
+
 class _Verifier:
-    """Exact similarities of pairs, from the whole sets of the documents that are in any pair."""
+    """Exact comparisons of pairs, from the whole sets of the documents that are in any pair."""
 
-    def __init__(self, docs: DataFrame, ids: DataFrame, n_ids: int, width: int):
+    def __init__(self, docs: DataFrame, ids: DataFrame, n_ids: int, width: int, percent: int):
         blocks = bit_filter.block_count(n_ids, MAX_FILTER_BYTES)
         wanted = bit_filter.build(ids.select(F.xxhash64("id")), blocks)
         hashed = docs.withColumn("hash", F.xxhash64("id"))
         maybe = bit_filter.test(hashed, "hash", wanted, blocks, "maybe").where("maybe")
         sets = maybe.select("id", _whole_sets(F.col("text"), width).alias("shingles")).dropDuplicates(["id"])
         self.sets = written(sets, "shingle-sets")
+        self.percent = percent
 
-    def distances(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` (a, b, ...) with shared and either, the sizes of intersection and union."""
-        one = self.sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-        two = self.sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-        return (pairs.join(one, "a").join(two, "b")
-                .withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-                .withColumn("either", F.size("set_a") + F.size("set_b") - F.col("shared")).drop("set_a", "set_b"))
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        one = self.sets.select(F.col("id").alias("node"), F.col("shingles").alias("set_a"))
+        two = self.sets.select(F.col("id").alias("other"), F.col("shingles").alias("set_b"))
+        return pairs.join(one, "node").join(two, "other")
+
+    def linked(self, pairs: DataFrame, label: str) -> DataFrame:
+        """Those of ``pairs`` (node, other) that reach the similarity."""
+        shared = F.size(F.array_intersect("set_a", "set_b"))
+        either = F.size("set_a") + F.size("set_b") - shared
+        return written(self._with_sets(pairs).where(100 * shared >= self.percent * either).select("node", "other"), label)
+
+    def differences(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (node, weight, other) with n, apart (number of differences), linked, and the first differences."""
+        found = self._with_sets(pairs).select(
+            "node", "weight", "other", F.size("set_a").alias("n"), _differences(F.col("set_a"), F.col("set_b"), self.percent).alias("d"))
+        return written(found.select(
+            "node", "weight", "other", "n", (F.col("d.either") - F.col("d.shared")).alias("apart"),
+            (100 * F.col("d.shared") >= self.percent * F.col("d.either")).alias("linked"), "d.first"), "differences")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -137,59 +180,65 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
 def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (node, other) whose components are those of all links between different sets."""
     allowed = 1 - percent / 100
-    linked = 100 * F.col("shared") >= percent * F.col("either")
-    distance = 1 - F.col("shared") / F.col("either")
     postings = sets.select("id", "n", F.explode("blocks").alias("block")).repartition("block")
     lists = postings.groupBy("block").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     # Each difference breaks at most RUN blocks, which is a bound for small sets.
     shared = F.least(F.lit(SHARED_BLOCKS), F.ceil(F.col("n") * (1 - RUN * allowed) - 1e-9))
     spared = F.least(F.col("n"), F.lit(INDEXED_POSITIONS)) * (SPARED_BLOCKS / INDEXED_POSITIONS)
-    longest_first = Window.partitionBy("id").orderBy(F.desc("length"), "block")
+    of_set = Window.partitionBy("id")
+    longest_first = of_set.orderBy(F.desc("length"), "block")
     filed = written(postings.join(lists, "block").withColumn("place", F.row_number().over(longest_first))
+                    .withColumn("weight", F.sum("length").over(of_set))
                     .where((F.col("place") >= shared) & ((F.col("place") > spared) | (F.col("length") <= LONG_BLOCK)))
-                    .select("id", "n", "block"), "index-lists")
-
-    # One comparison a set: with the centre it meets in most blocks.
-    centres = filed.groupBy("block").agg(F.min("id").alias("centre"))
-    met = filed.join(centres, "block").where("id != centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("blocks"))
-    nearest = written(met.groupBy("id").agg(F.max_by("centre", F.struct("blocks", -F.col("centre"))).alias("centre"))
-                      .select(F.col("id").alias("a"), F.col("centre").alias("b")), "nearest-centres")
+                    .select("id", "weight", "block"), "index-lists")
     members = filed.select("id").distinct()
-    verifier = _Verifier(texts, members, members.count(), width)
-    stars = written(verifier.distances(nearest).where(linked).select(
-        F.col("a").alias("id"), F.col("b").alias("star"), distance.alias("away")), "stars")
-    roots = connected_components(stars.select(F.col("id").alias("node"), F.col("star").alias("other")))
-
-    # Blocks in which sets of different groups meet; what is linked already is skipped.
-    members = written(
-        members.join(stars, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", F.coalesce("star", "id").alias("star"), F.coalesce("away", F.lit(0.0)).alias("away"),
-                F.coalesce("component", "id").alias("root")), "members")
-    placed = filed.join(members, "id")
-    mixed = placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    meeting = placed.join(mixed.select("block"), "block", "left_semi").groupBy("block", "star", "root").agg(
-        F.max("away").alias("reach"), F.min("n").alias("least"), F.max("n").alias("most"))
-    side = lambda df, s: df.select(*[F.col(c).alias(c if c == "block" else f"{c}_{s}") for c in df.columns])
-    sizes_fit = (100 * F.col("most_a") >= percent * F.col("least_b")) & (100 * F.col("most_b") >= percent * F.col("least_a"))
-    meeting = written(meeting, "meeting-stars")
-    star_pairs = (side(meeting, "a").join(side(meeting, "b"), "block").where("star_a < star_b and root_a != root_b")
-                  .where(sizes_fit).select(F.col("star_a").alias("a"), F.col("star_b").alias("b")).distinct())
-    compared = written(verifier.distances(star_pairs).withColumn("apart", distance), "star-pairs")
-    between = compared.where(linked).select(F.col("a").alias("node"), F.col("b").alias("other"))
-
-    # Members of two stars can be linked only if their distances to the centres bridge the gap.
-    slack = allowed + 1e-9
-    reach = members.groupBy("star").agg(F.max("away").alias("reach"))
-    near = (compared.where(~linked).select(F.col("a").alias("star_a"), F.col("b").alias("star_b"), "apart")
-            .join(side(reach, "a"), "star_a").join(side(reach, "b"), "star_b")
-            .where((F.col("reach_a") + F.col("reach_b") > 0) & (F.col("reach_a") + F.col("reach_b") + slack >= F.col("apart"))))
-    one, two = side(members, "a"), side(members, "b")
-    bridged = F.col("away_a") + F.col("away_b")
-    member_pairs = (near.join(one, "star_a").where(F.col("away_a") + F.col("reach_b") + slack >= F.col("apart"))
-                    .join(two, "star_b").where((bridged > 0) & (bridged + slack >= F.col("apart")))
-                    .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    last = verifier.distances(member_pairs).where(linked).select(F.col("a").alias("node"), F.col("b").alias("other"))
-    return stars.select(F.col("id").alias("node"), F.col("star").alias("other")).unionByName(between).unionByName(last)
+    verifier = _Verifier(texts, members, members.count(), width, percent)
+    stars = verifier.linked(_nearest_centres(filed), "stars")
+
+    # Blocks in which sets of different groups meet: each set's differences to the block's centre.
+    mixed = _mixed_lists(filed, stars)
+    met = mixed.where("id != centre").select(F.col("id").alias("node"), "weight", F.col("centre").alias("other")).distinct()
+    apart = verifier.differences(met)
+    direct = apart.where("linked").select("node", "other")
+    filed = written(apart.select(F.col("node").alias("id"), "weight", "n", "apart", "linked", "other", F.posexplode("first").alias("at", "shingle"))
+                    .select("id", "weight", "n", "apart", "linked", "at",
+                            F.xxhash64("other", "shingle").alias("block")), "difference-lists")
+
+    # The same again in the lists of differences: first with their centres, then the pairs that are left.
+    known = written(stars.unionByName(direct), "known-links")
+    again = verifier.linked(_nearest_centres(_mixed_lists(filed, known).drop("centre")), "second-stars")
+    known = written(known.unionByName(again), "known-links")
+    left = written(_mixed_lists(filed, known), "mixed-differences")
+    side = lambda s: left.select("block", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "apart", "linked", "at", "root")])
+    # Before the first shingle that two sets share here, each has only shingles that the other lacks:
+    # of the most differences that two linked sets can have, those on its own side.
+    between = F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent))
+    own = lambda s, t: 2 * F.col(f"at_{s}") <= between + F.col(f"apart_{s}") - F.col(f"apart_{t}")
+    pairs = (side("a").where(2 * F.col("at_a") <= most_differences(F.col("n_a"), percent)).join(side("b"), "block")
+             .where("root_a != root_b and apart_a <= apart_b and not (linked_a and linked_b)").where(own("a", "b") & own("b", "a"))
+             .select(F.least("id_a", "id_b").alias("node"), F.greatest("id_a", "id_b").alias("other")).distinct())
+    return known.unionByName(verifier.linked(pairs, "last-links"))
+
+
+def _centre() -> Column:
+    """The set of a list that has the longest lists itself; of equal ones the smallest."""
+    return F.max_by("id", F.struct("weight", -F.col("id")))
+
+
+def _nearest_centres(lists: DataFrame) -> DataFrame:
+    """For each set in ``lists`` (id, weight, block): the centre that it meets in most lists."""
+    centres = lists.groupBy("block").agg(_centre().alias("met"))
+    met = lists.join(centres, "block").where("id != met").groupBy("id", "met").agg(F.count(F.lit(1)).alias("blocks"))
+    return met.groupBy(F.col("id").alias("node")).agg(F.max_by("met", F.struct("blocks", -F.col("met"))).alias("other"))
+
+
+def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``lists`` (id, weight, block, ...) in lists where sets of different groups meet, with root and centre."""
+    roots = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("root"))
+    placed = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = (placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), _centre().alias("centre"))
+             .where("low < high").select("block", "centre"))
+    return placed.join(mixed, "block")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",

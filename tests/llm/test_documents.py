@@ -62,6 +62,23 @@ def test_near_duplicates_equal_brute_force(spark, width, percent):
     assert {tuple(r) for r in got.collect()} == _near(texts, width, percent)
 
 
+def test_texts_edited_from_one_original_equal_brute_force(spark):
+    """Most variants are near the similarity to the original, on either side, and some have variants of their own."""
+    draw = random.Random(5)
+
+    def edited(words, n):
+        words = list(words)
+        for place in draw.sample(range(len(words)), n):
+            words[place] = f"edit{draw.randrange(10**6)}"
+        return words
+
+    original = PROSE.split()
+    variants = [edited(original, draw.randint(2, 6)) for _ in range(70)]
+    texts = [" ".join(words) for words in [*variants, original, *(edited(v, draw.randint(1, 4)) for v in variants[:40])]]
+    got = near_duplicates.near_duplicate_groups(_docs(spark, texts), 4, 85)
+    assert {tuple(r) for r in got.collect()} == _near(texts, 4, 85)
+
+
 def test_no_documents_have_no_near_duplicates(spark):
     assert near_duplicates.without_near_duplicates(_docs(spark, []).limit(0)).count() == 0
 
