@@ -1,6 +1,7 @@
 """Deduplication, quality rules, url rules and chat formatting against plain Python on small rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
