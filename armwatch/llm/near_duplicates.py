@@ -15,13 +15,15 @@ certainty, and up to ``SPARED_BLOCKS`` that hold more than ``LONG_BLOCK`` sets.
 the long lists of passages that many unrelated texts quote.
 
 *Answers from a similar set's answers.*  In each block, sets are compared with the
-centre only: the set whose lists are the longest, as an original's are.  What a set matches is then worked out from its
-difference to the centre: two sets differ exactly where their differences to the
-centre differ, so two of them that are linked, but not both linked to the centre,
-must share some of the shingles that set them apart from it.  Only sets that meet
-in the first few of those (what a set adds comes first, then what it lacks) are
-compared.  A group of copies costs one comparison a member, and so does a family
-of texts that were edited from one original, each in another way.
+centre only: the set whose lists are the longest, as an original's are.  The sets
+that met one centre, but are not all linked, form a family with a typical set: the
+shingles that most of them have.  Two sets differ exactly where their differences to
+the typical set differ.  So two linked sets either share some of those differences,
+or both are so close to the typical set that they are linked with its nearest member.
+Each set is therefore compared with that member, and beyond it only with sets that
+it meets in the first few differences (what a set adds comes first, then what it
+lacks).  A group of copies costs one comparison a member, and so does a family of
+texts that were edited from one original, each in another way.
 
 Defined results: texts without words have an empty set and are linked with
 nothing; texts shorter than a shingle are one shingle; a null text counts as empty.
@@ -46,6 +48,9 @@ RUN = 3
 #: Blocks that two large linked sets share at least.
 SHARED_BLOCKS = 4
 SPARED_BLOCKS, LONG_BLOCK = 16, 64
+#: About so many sets of a larger family settle its typical set.  Any set would do for
+#: finding all links; a typical one saves comparisons.
+TYPICAL_OF = 64
 MAX_FILTER_BYTES = 64 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,16 +103,14 @@ def _whole_sets(text: Column, width: int) -> Column:
     return of(text)
 
 
-def difference(one: np.ndarray, centre: np.ndarray, percent: int) -> tuple[int, int, np.ndarray]:
-    """Sizes of intersection and union, and the first shingles that set ``one`` apart from ``centre``.
+def difference(one: np.ndarray, typical: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+    """In how many shingles ``one`` and ``typical`` differ, and the first of them.
 
     A set linked with ``one`` differs from it in at most ``most_differences``
     shingles, so one more than that many are enough to meet it.
     """
-    added = one[~np.isin(one, centre)]
-    lacking = centre[~np.isin(centre, one)]
-    first = np.concatenate([added, lacking])[:most_differences(len(one), percent) + 1]
-    return len(one) - len(added), len(centre) + len(added), first
+    apart = np.concatenate([one[~np.isin(one, typical)], typical[~np.isin(typical, one)]])
+    return len(apart), apart[:most_differences(len(one), percent) + 1]
 
 
 def most_differences(n: int | Column, percent: int) -> int | Column:
@@ -117,13 +120,12 @@ def most_differences(n: int | Column, percent: int) -> int | Column:
     return n * (100 - percent) // percent
 
 
-def _differences(one: Column, centre: Column, percent: int) -> Column:
-    @F.pandas_udf("shared long, either long, first array<long>")
-    def of(ones: pd.Series, centres: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([difference(a, b, percent) for a, b in zip(ones, centres)],
-                            columns=["shared", "either", "first"])
+def _differences(one: Column, typical: Column, percent: int) -> Column:
+    @F.pandas_udf("apart long, first array<long>")
+    def of(ones: pd.Series, others: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([difference(a, b, percent) for a, b in zip(ones, others)], columns=["apart", "first"])
 
-    return of(one, centre)
+    return of(one, typical)
 
 
 class _Verifier:
@@ -138,24 +140,34 @@ class _Verifier:
         self.sets = written(sets, "shingle-sets")
         self.percent = percent
 
-    def _with_sets(self, pairs: DataFrame) -> DataFrame:
-        one = self.sets.select(F.col("id").alias("node"), F.col("shingles").alias("set_a"))
-        two = self.sets.select(F.col("id").alias("other"), F.col("shingles").alias("set_b"))
-        return pairs.join(one, "node").join(two, "other")
+    def _sets(self, id_name: str, set_name: str) -> DataFrame:
+        return self.sets.select(F.col("id").alias(id_name), F.col("shingles").alias(set_name))
 
     def linked(self, pairs: DataFrame, label: str) -> DataFrame:
         """Those of ``pairs`` (node, other) that reach the similarity."""
         shared = F.size(F.array_intersect("set_a", "set_b"))
         either = F.size("set_a") + F.size("set_b") - shared
-        return written(self._with_sets(pairs).where(100 * shared >= self.percent * either).select("node", "other"), label)
-
-    def differences(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` (node, weight, other) with n, apart (number of differences), linked, and the first differences."""
-        found = self._with_sets(pairs).select(
-            "node", "weight", "other", F.size("set_a").alias("n"), _differences(F.col("set_a"), F.col("set_b"), self.percent).alias("d"))
-        return written(found.select(
-            "node", "weight", "other", "n", (F.col("d.either") - F.col("d.shared")).alias("apart"),
-            (100 * F.col("d.shared") >= self.percent * F.col("d.either")).alias("linked"), "d.first"), "differences")
+        both = pairs.join(self._sets("node", "set_a"), "node").join(self._sets("other", "set_b"), "other")
+        return written(both.where(100 * shared >= self.percent * either).select("node", "other"), label)
+
+    def _typical_sets(self, met: DataFrame) -> DataFrame:
+        """other, typical: for each centre that many sets met, the shingles that most of them have."""
+        large = met.groupBy("other").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > TYPICAL_OF)
+        asked = met.join(large, "other").where(F.pmod(F.xxhash64("node"), F.floor(F.col("members") / TYPICAL_OF)) == 0)
+        voters = asked.groupBy("other").agg(F.count(F.lit(1)).alias("voters"))
+        votes = (asked.join(self._sets("node", "shingles"), "node").select("other", F.explode("shingles").alias("shingle"))
+                 .groupBy("other", "shingle").agg(F.count(F.lit(1)).alias("votes")))
+        return (votes.join(voters, "other").where("2 * votes > voters")
+                .groupBy("other").agg(F.sort_array(F.collect_list("shingle")).alias("typical")))
+
+    def differences(self, met: DataFrame) -> DataFrame:
+        """``met`` (node, weight, other) with n, apart and first: the differences to the typical set around ``other``."""
+        around = self._sets("other", "own").join(met.select("other").distinct(), "other", "left_semi").join(
+            self._typical_sets(met), "other", "left").select("other", F.coalesce("typical", "own").alias("typical"))
+        found = met.join(self._sets("node", "shingles"), "node").join(around, "other").select(
+            "node", "weight", "other", F.size("shingles").alias("n"),
+            _differences(F.col("shingles"), F.col("typical"), self.percent).alias("d"))
+        return written(found.select("node", "weight", "other", "n", "d.apart", "d.first"), "differences")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -195,27 +207,33 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     verifier = _Verifier(texts, members, members.count(), width, percent)
     stars = verifier.linked(_nearest_centres(filed), "stars")
 
-    # Blocks in which sets of different groups meet: each set's differences to the block's centre.
-    mixed = _mixed_lists(filed, stars)
-    met = mixed.where("id != centre").select(F.col("id").alias("node"), "weight", F.col("centre").alias("other")).distinct()
+    # Lists in which sets of different groups meet: each set's differences to the typical set around the centre.
+    met = written(_mixed_lists(filed, stars).select(F.col("id").alias("node"), "weight", F.col("centre").alias("other"))
+                  .distinct(), "families")
     apart = verifier.differences(met)
-    direct = apart.where("linked").select("node", "other")
-    filed = written(apart.select(F.col("node").alias("id"), "weight", "n", "apart", "linked", "other", F.posexplode("first").alias("at", "shingle"))
-                    .select("id", "weight", "n", "apart", "linked", "at",
-                            F.xxhash64("other", "shingle").alias("block")), "difference-lists")
-
-    # The same again in the lists of differences: first with their centres, then the pairs that are left.
-    known = written(stars.unionByName(direct), "known-links")
-    again = verifier.linked(_nearest_centres(_mixed_lists(filed, known).drop("centre")), "second-stars")
-    known = written(known.unionByName(again), "known-links")
-    left = written(_mixed_lists(filed, known), "mixed-differences")
-    side = lambda s: left.select("block", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "apart", "linked", "at", "root")])
+    # Sets whose differences together are few enough to be linked without sharing any are both linked with the nearest.
+    distance = (100 + percent) * F.col("apart") - (100 - percent) * F.col("n")
+    nearest = apart.groupBy("other").agg(F.min_by("node", F.struct(distance, "node")).alias("nearest"))
+    to_nearest = apart.select("node", "other").join(nearest, "other").where("node != nearest").select(
+        "node", F.col("nearest").alias("other")).distinct()
+    known = written(stars.unionByName(verifier.linked(to_nearest, "nearest-links")), "known-links")
+    lists = (apart.select(F.col("node").alias("id"), "weight", "n", "apart", "other", F.posexplode("first").alias("at", "shingle"))
+             .select("id", "weight", "n", "apart", "at", F.xxhash64("other", "shingle").alias("block")))
+    left = written(_mixed_lists(lists, known), "difference-lists")
+
+    # Differences that many sets share are a family within the family, with a centre of its own.
+    crowded = left.where(F.col("length") > LONG_BLOCK)
+    if not crowded.isEmpty():
+        known = written(known.unionByName(verifier.linked(_nearest_centres(crowded), "inner-stars")), "known-links")
+        left = written(_mixed_lists(left.select(lists.columns), known), "difference-lists")
+    side = lambda s: left.select("block", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "apart", "at", "root")])
     # Before the first shingle that two sets share here, each has only shingles that the other lacks:
     # of the most differences that two linked sets can have, those on its own side.
     between = F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent))
     own = lambda s, t: 2 * F.col(f"at_{s}") <= between + F.col(f"apart_{s}") - F.col(f"apart_{t}")
     pairs = (side("a").where(2 * F.col("at_a") <= most_differences(F.col("n_a"), percent)).join(side("b"), "block")
-             .where("root_a != root_b and apart_a <= apart_b and not (linked_a and linked_b)").where(own("a", "b") & own("b", "a"))
+             .where("root_a != root_b and (apart_a < apart_b or apart_a = apart_b and id_a < id_b)")
+             .where(own("a", "b") & own("b", "a"))
              .select(F.least("id_a", "id_b").alias("node"), F.greatest("id_a", "id_b").alias("other")).distinct())
     return known.unionByName(verifier.linked(pairs, "last-links"))
 
@@ -233,11 +251,12 @@ def _nearest_centres(lists: DataFrame) -> DataFrame:
 
 
 def _mixed_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``lists`` (id, weight, block, ...) in lists where sets of different groups meet, with root and centre."""
+    """The rows of ``lists`` (id, weight, block, ...) in lists where sets of different groups meet, with root, centre and length."""
     roots = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("root"))
     placed = lists.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = (placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), _centre().alias("centre"))
-             .where("low < high").select("block", "centre"))
+    mixed = (placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                         _centre().alias("centre"), F.count(F.lit(1)).alias("length"))
+             .where("low < high").select("block", "centre", "length"))
     return placed.join(mixed, "block")
 
 
