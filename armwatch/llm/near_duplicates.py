@@ -17,7 +17,7 @@ the long lists of passages that many unrelated texts quote.
 *Answers from a similar set's answers.*  In each block, sets are compared with the
 centre only: the set whose lists are the longest, as an original's are.  The sets
 that met one centre, but are not all linked, form a family with a typical set: the
-shingles that most of them have.  Two sets differ exactly where their differences to
+shingles that most of them have, by a vote among a few.  Two sets differ exactly where their differences to
 the typical set differ.  So two linked sets either share some of those differences,
 or both are so close to the typical set that they are linked with its nearest member.
 Each set is therefore compared with that member, and beyond it only with sets that
@@ -48,9 +48,9 @@ RUN = 3
 #: Blocks that two large linked sets share at least.
 SHARED_BLOCKS = 4
 SPARED_BLOCKS, LONG_BLOCK = 16, 64
-#: About so many sets of a larger family settle its typical set.  Any set would do for
-#: finding all links; a typical one saves comparisons.
-TYPICAL_OF = 64
+#: A family of more than ``LARGE_FAMILY`` sets gets a typical set, by the votes of about
+#: ``VOTERS`` of them.  Any set would do for finding all links; a typical one saves comparisons.
+LARGE_FAMILY, VOTERS = 64, 16
 MAX_FILTER_BYTES = 64 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,8 +152,8 @@ class _Verifier:
 
     def _typical_sets(self, met: DataFrame) -> DataFrame:
         """other, typical: for each centre that many sets met, the shingles that most of them have."""
-        large = met.groupBy("other").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > TYPICAL_OF)
-        asked = met.join(large, "other").where(F.pmod(F.xxhash64("node"), F.floor(F.col("members") / TYPICAL_OF)) == 0)
+        large = met.groupBy("other").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > LARGE_FAMILY)
+        asked = met.join(large, "other").where(F.pmod(F.xxhash64("node"), F.floor(F.col("members") / VOTERS)) == 0)
         voters = asked.groupBy("other").agg(F.count(F.lit(1)).alias("voters"))
         votes = (asked.join(self._sets("node", "shingles"), "node").select("other", F.explode("shingles").alias("shingle"))
                  .groupBy("other", "shingle").agg(F.count(F.lit(1)).alias("votes")))
