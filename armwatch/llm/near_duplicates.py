@@ -17,13 +17,14 @@ the long lists of passages that many unrelated texts quote.
 *Answers from a similar set's answers.*  In each block, sets are compared with the
 centre only: the set whose lists are the longest, as an original's are.  The sets
 that met one centre, but are not all linked, form a family with a typical set: the
-shingles that most of them have, by a vote among a few.  Two sets differ exactly where their differences to
-the typical set differ.  So two linked sets either share some of those differences,
-or both are so close to the typical set that they are linked with its nearest member.
-Each set is therefore compared with that member, and beyond it only with sets that
-it meets in the first few differences (what a set adds comes first, then what it
-lacks).  A group of copies costs one comparison a member, and so does a family of
-texts that were edited from one original, each in another way.
+shingles that most of them have, by a vote among a few.  Two sets differ exactly
+where their differences to the typical set differ.  So two linked sets either share
+some of those differences, or both are so close to the typical set that they are
+linked with its nearest member.  Each set is therefore compared with that member, and
+beyond it only with sets that it meets in the first few differences (what a set adds
+comes first, then what it lacks).  A group of copies costs one comparison
+a member, and so does a family of texts that were edited from one original, each in
+another way.
 
 Defined results: texts without words have an empty set and are linked with
 nothing; texts shorter than a shingle are one shingle; a null text counts as empty.
