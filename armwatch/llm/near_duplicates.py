@@ -8,11 +8,11 @@ of a shingle is cut into blocks by the two shingles at the next positions (the
 order is circular), and a set reads only the blocks that continue as it does.  Two
 sets that reach the similarity differ in so few places that some three neighbours
 are always the same in both: for sets up to ``INDEXED_POSITIONS`` this is certain, and for
-larger ones, where only the lowest positions are indexed, a pair right at the
-similarity is missed with a probability below 1e-7.  Linked sets share several
-blocks, so a set leaves out its longest ones: as many as it can spare with
-certainty, and up to ``SPARED_BLOCKS`` that hold more than ``LONG_BLOCK`` sets.  This skips
-the long lists of passages that many unrelated texts quote.
+larger ones, where only the lowest positions are indexed, two linked sets share
+about half of the blocks.  So a set can leave out its longest ones: a few of any
+length, and up to ``SPARED_BLOCKS`` that hold more than ``LONG_BLOCK`` sets.  This skips
+the long lists of passages that many unrelated texts quote.  That a pair right at the
+similarity shares no more blocks than are left out has a probability below 1e-12.
 
 *Answers from a similar set's answers.*  In each block, sets are compared with the
 centre only: the set whose lists are the longest, as an original's are.  The sets
@@ -44,7 +44,7 @@ from armwatch.llm import bit_filter
 from armwatch.llm.components import connected_components
 from armwatch.llm.storage import written
 
-INDEXED_POSITIONS = 64
+INDEXED_POSITIONS = 200
 RUN = 3
 #: Blocks that two large linked sets share at least.
 SHARED_BLOCKS = 4

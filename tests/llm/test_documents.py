@@ -80,6 +80,21 @@ def test_texts_edited_from_one_original_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == _near(texts, 4, 85)
 
 
+def test_linked_texts_that_share_many_long_lists(spark):
+    """The blocks that both texts have at their lowest 64 positions are also those of many short texts."""
+    def blocks(text):
+        shingles = near_duplicates.shingle_set(text, 5).tolist()
+        return {tuple(shingles[i:i + 3]) for i in range(64)}
+
+    pairs = ((" ".join(f"w{seed}x{i}" for i in range(404)), " ".join(f"w{seed}x{i}" for i in range(324))) for seed in range(5000))
+    whole, part = next((a, b) for a, b in pairs if len(blocks(a) & blocks(b)) <= 16)
+    words = whole.split()
+    shingles = {int(near_duplicates.shingle_set(s, 5)[0]): s for s in (" ".join(words[i:i + 5]) for i in range(400))}
+    quotes = [f" new{i} ".join(shingles[s] for s in block) for block in blocks(whole) & blocks(part) for i in range(90)]
+    got = near_duplicates.near_duplicate_groups(_docs(spark, [whole, part, *quotes]), 5, 80)
+    assert {r.component_id for r in got.where("doc_id < 2").collect()} == {0}
+
+
 def test_no_documents_have_no_near_duplicates(spark):
     assert near_duplicates.without_near_duplicates(_docs(spark, []).limit(0)).count() == 0
 
