@@ -85,7 +85,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack(read_table(spark, data_dir, "documents")).select(
+    return pack(read_table(spark, data_dir, "documents"), added_tokens=True).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

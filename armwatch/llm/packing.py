@@ -18,14 +18,17 @@ ids are packed one by one; a null source is a source of its own.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import regex
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ BUFFERED_TOKENS = 1 << 21
 CACHED_WORDS = 600_000
 OUTPUT_ROWS = 5_000
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its added tokens, such as the one for the end of a text.
+DEFINITION_FILE = "byte_bpe_50k.json"
 #: How this vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -50,16 +55,25 @@ class Tokenizer(dict):
 
     A single space between two other characters always starts a new token, so
     the stretches between such spaces can be encoded, and looked up, one by one.
+    With ``added_tokens``, texts that spell out an added token get its id there.
     """
 
-    def __init__(self, folder: str | None = None):
+    def __init__(self, folder: str | None = None, added_tokens: bool = False):
         super().__init__()
-        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-        with open(path, "rb") as lines:
+        folder = folder or os.environ["TOKENIZER_DIR"]
+        self.definition, self.added = os.path.join(folder, DEFINITION_FILE), []
+        if added_tokens:
+            with open(self.definition, encoding="utf-8") as definition:
+                self.added = [token["content"] for token in json.load(definition)["added_tokens"]]
+        with open(os.path.join(folder, VOCABULARY_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.double_space = regex.compile(r"\s\s")
 
+    @cached_property
+    def with_added(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_file(self.definition)
+
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
@@ -72,6 +86,8 @@ class Tokenizer(dict):
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return np.array(self.with_added.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if text[0].isspace() or text[-1].isspace() or self.double_space.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
@@ -141,12 +157,13 @@ def _accounts(docs: DataFrame) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS,
-         turn_tokens: int = TURN_TOKENS) -> DataFrame:
+         turn_tokens: int = TURN_TOKENS, added_tokens: bool = False) -> DataFrame:
     """Pieces of ``docs`` (doc_id, source, text) placed in sequences.
 
     Each row is ``length`` tokens of a document from token ``start`` on, at
     ``offset`` in sequence ``sequence_id``; ``ids`` holds them as little-endian
     32-bit integers.  ``tokenizer_dir`` defaults to TOKENIZER_DIR on each executor.
+    ``added_tokens`` reads the vocabulary's added tokens in texts as such, not as plain text.
     """
     dealt, n_slots = _slots(docs.select("doc_id", "source", "text"))
     accounts = _accounts(dealt)
@@ -155,7 +172,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence_tokens: int
         "slot", F.col("share").isNull(), "turn", "doc_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = Tokenizer(tokenizer_dir), np.array([END_TOKEN], dtype="<u4").tobytes()
+        tokenizer, end = Tokenizer(tokenizer_dir, added_tokens), np.array([END_TOKEN], dtype="<u4").tobytes()
         slot, packer, out = None, None, []
 
         def ready(least: int) -> Iterator[pd.DataFrame]:
