@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armwatch.llm import quality_classifier, toxicity
+from armwatch.llm import language_id, quality_classifier, toxicity
 from armwatch.llm.exact_duplicates import duplicate_verdicts
 from armwatch.llm.labelled import held_out
 from armwatch.llm.main_text import main_texts
@@ -14,6 +14,7 @@ from armwatch.llm.near_duplicates import near_duplicate_groups
 from armwatch.llm.packing import pack
 from armwatch.llm.quality_rules import judge_quality
 from armwatch.llm.url_rules import judge_urls
+from armwatch.llm.whitening import whiten
 from armwatch.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -92,3 +93,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page and its length."""
     return main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding, one row for each component."""
+    rows = whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return rows.select("vec_id", "whitening.*").withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text, learned from three quarters of the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    kept_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(documents.where(~kept_back).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return documents.select("doc_id", kept_back.alias("held_out"), language_id.language(model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
