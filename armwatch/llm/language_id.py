@@ -77,7 +77,8 @@ def train(texts: DataFrame) -> Languages:
     known = texts.where(F.col("lang").isNotNull())
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     luck = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(sizes, "lang").where(luck * F.col("texts") < TEXTS_A_LANGUAGE).select("lang", "text")
+    # The model has a vector for each language on the driver, so the languages are few enough to broadcast.
+    chosen = known.join(F.broadcast(sizes), "lang").where(luck * F.col("texts") < TEXTS_A_LANGUAGE).select("lang", "text")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
