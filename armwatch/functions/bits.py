@@ -1,0 +1,12 @@
+"""Bitmaps: sets of whole numbers, kept as 4 KB of bits for each range of 32,768 numbers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def has_bit(bits: Column, position: Column) -> Column:
+    """Whether ``bits`` (null: nothing) has the bit at ``position``, as ``bitmap_construct_agg`` sets it."""
+    byte = F.conv(F.hex(F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))

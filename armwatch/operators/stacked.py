@@ -92,6 +92,22 @@ def segments(seqs: KeyedSequence) -> DataFrame:
 
 def stacked_alerts(seqs: KeyedSequence, out_cols: list[str], block_rows: int | None = None) -> DataFrame:
     """Alerts under stacked expiry for the non-neutral rows of ``seqs``."""
+    return hits(fold(seqs, out_cols, block_rows))
+
+
+def hits(folded: DataFrame) -> DataFrame:
+    return folded.select(F.explode("_hits").alias("a")).select("a.*")
+
+
+def final_states(folded: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key its ``state`` after its last row (armed, rem, zip, dl: pending deadlines) and the position ``_seg``
+    of a row at or before that one."""
+    last = F.max_by(F.struct("_seg", F.col("_e").alias("state")), F.struct("_seg", "_block"))
+    return folded.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+
+
+def fold(seqs: KeyedSequence, out_cols: list[str], block_rows: int | None = None) -> DataFrame:
+    """Each key's rows folded piece by piece: ``_seg``, ``_block``, the end state ``_e`` and the alerts ``_hits``."""
     keys = seqs.keys
     df = segments(seqs)
 
@@ -115,8 +131,9 @@ def _fold_segments(df, keys, element, out_type, step) -> DataFrame:
     grouped = (df.groupBy(*keys, "_seg")
                .agg(F.array_sort(F.collect_list(element)).alias("_rows"),
                     F.first("window_ms").alias("window_ms"), F.first("match_zip").alias("match_zip")))
-    folded = grouped.select(F.explode(F.aggregate("_rows", _empty(out_type), step)["hits"]).alias("a"))
-    return folded.select("a.*")
+    folded = grouped.select(*keys, "_seg", F.aggregate("_rows", _empty(out_type), step).alias("_end"))
+    return folded.select(*keys, "_seg", F.lit(0).cast("long").alias("_block"), _state(F.col("_end")).alias("_e"),
+                         F.col("_end.hits").alias("_hits"))
 
 
 def _fold_blocks(df, keys, element, out_type, step, block_rows: int) -> DataFrame:
@@ -155,4 +172,4 @@ def _fold_blocks(df, keys, element, out_type, step, block_rows: int) -> DataFram
         redone = redo.select(*part, "_own", "window_ms", "match_zip", F.col("_pe").alias("_g"),
                              _state(end).alias("_e"), end["hits"].alias("_hits"))
         blocks = blocks.join(wrong.select(*part), part, "left_anti").unionByName(redone).checkpoint()
-    return blocks.select(F.explode("_hits").alias("a")).select("a.*")
+    return blocks.select(*part, "_e", "_hits")

@@ -1,8 +1,8 @@
 """Streaming jobs: feeds in, alerts and logs out, restartable from checkpoints.
 
-Every job reads a folder as a file stream with a fixed schema and writes
-append-only file sinks, each with its own checkpoint, so a stopped job resumes
-where it left off and a sink never holds an alert twice.  With
+Every job reads a folder as a file stream with a fixed schema and appends to
+tables batch by batch, with a checkpoint, so a stopped job resumes
+where it left off and a table never holds an alert twice.  With
 ``available_now=True`` a job stops once the input present at start has been
 consumed, as a backfill does; otherwise it runs until it is stopped.
 """
@@ -12,17 +12,16 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from armwatch.functions.amounts import is_large, is_small
-from armwatch.functions.text import alert_log_line
 from armwatch.operators.detect import collect_rules
 from armwatch.schema import ALERT_COLUMNS, TXN_FEED
 from armwatch.sources.tables import table_path
-from armwatch.streaming.detector import stream_alerts
+from armwatch.streaming.live import LiveDetector
+from armwatch.streaming.tables import Files, batch_name, publish
 
 
 @dataclass
@@ -36,6 +35,9 @@ class StreamPaths:
     def checkpoint(self, name: str) -> str:
         return posixpath.join(self.root, "_checkpoints", name)
 
+    def state(self, name: str) -> str:
+        return posixpath.join(self.root, "_state", name)
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *, glob: str | None = None,
                 max_files_per_trigger: int | None = None,
@@ -87,39 +89,45 @@ def wait_all(queries) -> None:
         q.awaitTermination()
 
 
-def start_detector(spark: SparkSession, txns: DataFrame, rules, paths: StreamPaths, *,
-                   name: str, columns=None, order="arrival", clock="ts_ms",
-                   ids=("seq",), arrival_ms: str = "ingest_ms", dedup_delay: str | None = None,
-                   available_now: bool = True, keep_rule: bool = False,
-                   max_lateness_ms: int | None = None) -> StreamingQuery:
-    """Deduplicate, detect and append alerts to ``paths.sink('alerts')``.
+def start_detector(txns: DataFrame, rules, paths: StreamPaths, *, name: str, columns=None, prepare=None, then=(),
+                   available_now: bool = True, **options) -> StreamingQuery:
+    """Detect alerts batch by batch and append them to the table ``paths.sink("alerts")``.
 
-    Rows that are neutral under every rule can never change a state, so they
-    are dropped before the deduplication and never enter its state store.
+    ``prepare(batch, number)`` turns a batch into transactions, if it is not that yet.  Every function in ``then`` gets the
+    stored alerts of a batch and its number.  ``options`` are those of :class:`~armwatch.streaming.live.LiveDetector`.
+    With several rules the alerts have a ``rule_name``.
     """
-    cols = list(columns or ALERT_COLUMNS)
     rules = collect_rules(rules)
-    relevant = F.lit(False)
-    for r in rules:
-        relevant = relevant | is_small(F.col("amount"), r.small_below) | is_large(
-            F.col("amount"), r.large_from, r.large_inclusive)
-    timed = max_lateness_ms is not None
-    clean = dedup_deliveries(txns.filter(relevant), ids, arrival_ms, dedup_delay, keep_time=timed)
-    alerts = stream_alerts(clean, rules, order=order, clock=clock, columns=cols,
-                           max_lateness_ms=max_lateness_ms)
-    if not keep_rule:
-        alerts = alerts.select(*cols)
-    return write_append(alerts, paths.sink("alerts"), paths.checkpoint("alerts"), name=name,
-                        available_now=available_now)
-
-
-def start_alert_log(spark: SparkSession, paths: StreamPaths, schema: T.StructType, *, name: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Follow the alert table and append one fraud log line per alert."""
-    alerts = spark.readStream.schema(schema).parquet(paths.sink("alerts"))
-    lines = alerts.select(alert_log_line().alias("value"))
-    return write_append(lines, paths.sink("alert_log"), paths.checkpoint("alert_log"), name=name,
-                        available_now=available_now, fmt="text")
+    columns = list(columns or ALERT_COLUMNS)
+    detectors: list[LiveDetector] = []
+
+    def handle(batch: DataFrame, number: int) -> None:
+        found = prepare(batch, number) if prepare else batch
+        if not detectors:
+            detectors.append(LiveDetector(rules, paths.state("alerts"), found.schema, columns=columns, **options))
+
+        def deliver(alerts: DataFrame) -> None:
+            alerts = alerts.select(*(["rule_name"] if len(rules) > 1 else []), *columns)
+            stored = publish(alerts, paths.sink("alerts"), batch_name(number))
+            for sink in then:
+                sink(batch.sparkSession.read.schema(alerts.schema).parquet(stored), number)
+
+        detectors[0].detect(found, number, deliver)
+
+    return start_batches(txns, handle, paths.checkpoint("alerts"), name=name, available_now=available_now)
+
+
+def alert_log(paths: StreamPaths, line: Column):
+    """A sink that writes ``line`` for each alert to the text folder ``paths.sink("alert_log")``."""
+    def write(alerts: DataFrame, number: int) -> None:
+        publish(alerts.select(line.alias("value")), paths.sink("alert_log"), batch_name(number), "text")
+    return write
+
+
+def start_batches(stream: DataFrame, handle, checkpoint: str, *, name: str, available_now: bool = True) -> StreamingQuery:
+    """Call ``handle(batch, number)`` for every micro-batch; a batch cut short by a stop is handled again."""
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def feed_stream(spark: SparkSession, data_dir: str, table: str = "txn_feed", schema=TXN_FEED,
@@ -129,8 +137,6 @@ def feed_stream(spark: SparkSession, data_dir: str, table: str = "txn_feed", sch
     ``limits`` are those of :func:`read_stream`.  A table that does not exist fails.
     """
     path = table_path(data_dir, table)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hadoop_path).isDirectory():
+    if Files(spark, path).is_folder(path):
         return read_stream(spark, path, schema, **limits)
     return read_stream(spark, data_dir, schema, glob=f"{table}.parquet", **limits)
