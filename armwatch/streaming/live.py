@@ -72,10 +72,12 @@ class LiveDetector:
     """Finds the alerts of one micro-batch after the other; its state lies below ``root``."""
 
     def __init__(self, rules: list[Rule], root: str, schema: T.StructType, *, order="arrival", clock: str = "ts_ms",
-                 ids=("seq",), columns=(), arrival_ms: str = "ingest_ms", max_lateness_ms: int | None = None, unique: bool = False):
+                 ids=("seq",), columns=(), arrival_ms: str = "ingest_ms", max_lateness_ms: int | None = None, unique: bool = False,
+                 rows_per_chunk: int | None = None):
         """``unique``: the batches hold no repeated deliveries any more."""
         self.rules, self.clock, self.ids, self.arrival_ms = rules, clock, list(ids), arrival_ms
         self.order, self.columns, self.max_lateness_ms = order_columns(order), list(columns), max_lateness_ms
+        self.rows_per_chunk = rows_per_chunk
         wanted = {"account_id", "amount", "zip_code", "ts_ms", clock, *self.order, *self.ids, *self.columns}
         wanted |= {arrival_ms} & set(schema.fieldNames())
         self.row = T.StructType([f for f in schema.fields if f.name in wanted])
@@ -108,8 +110,8 @@ class LiveDetector:
         for rule in self.stacked:
             table = self.armed[f"deadlines-{rule.name}"]
             rows = self._with_carried(fresh, table, number)
-            folded = fold(sequence(rows, [rule], order=self.order, clock=self.clock, ids=self.ids),
-                          [*self.columns, CARRIED]).persist()
+            folded = fold(sequence(rows, [rule], order=self.order, clock=self.clock, ids=self.ids,
+                                   rows_per_chunk=self.rows_per_chunk), [*self.columns, CARRIED]).persist()
             kept.append(folded)
             found.append(hits(folded).where(~F.col(CARRIED)).select(F.lit(rule.name).alias("rule_name"), *self.columns))
             known = rows.where(CARRIED).select("account_id", F.col(CARRIED).alias("known")).distinct()
@@ -137,7 +139,8 @@ class LiveDetector:
         return fresh.unionByName(touched.select(F.inline("rows")).withColumn(CARRIED, F.lit(True)))
 
     def _alerts(self, rows: DataFrame) -> DataFrame:
-        alerts = detect(rows, self.plain, order=self.order, clock=self.clock, ids=self.ids, columns=[*self.columns, CARRIED])
+        alerts = detect(rows, self.plain, order=self.order, clock=self.clock, ids=self.ids,
+                        columns=[*self.columns, CARRIED], rows_per_chunk=self.rows_per_chunk)
         if len(self.plain) == 1:
             alerts = alerts.withColumn("rule_name", F.lit(self.plain[0].name))
         return alerts.where(~F.col(CARRIED)).select("rule_name", *self.columns)

@@ -71,13 +71,15 @@ def test_backfill_replaces_earlier_output(spark, data_root):
     want = _rows(alerts.same_zip_alerts_never(spark, data_dir), "seq")
     for runs in (1, 2):
         assert _rows(streams.alert_backfill(spark, data_dir, out), "seq") == want
-        assert len([f for f in os.listdir(out) if f.startswith("version=")]) == runs
+        # Anyone who reads the folder sees one run only.
+        assert _rows(spark.read.parquet(out), "seq") == want
+        assert len([f for f in os.listdir(f"{out}/_replaced")] ) == runs - 1
 
 
 def test_counts_survive_a_replayed_batch(spark, data_root):
     paths = StreamPaths(tempfile.mkdtemp(prefix="counts-"))
     first = _rows(streams.alert_counts_stream(spark, f"{data_root}/{SF}", paths), "zip_code", "day", "alerts", "accounts")
-    commits = paths.checkpoint("counts") + "/commits"
+    commits = paths.checkpoint("alerts") + "/commits"
     for name in (f for f in os.listdir(commits) if f.strip(".").split(".")[0] == "0"):
         os.remove(f"{commits}/{name}")
     again = streams.alert_counts_stream(spark, f"{data_root}/{SF}", paths)

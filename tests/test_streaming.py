@@ -7,12 +7,18 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from armwatch.plans import alerts
+from armwatch.operators.detect import detect
+from armwatch.plans import streams
 from armwatch.plans.streams import run_same_zip_alert_stream, run_topic_alert_stream
 from armwatch.rules import SAME_ZIP
-from armwatch.schema import ALERT_SCHEMA
+from armwatch.schema import ALERT_SCHEMA, TXN_FEED
 from armwatch.streaming.jobs import StreamPaths
+from armwatch.streaming.live import LiveDetector
+from armwatch.streaming.tables import read_batches
+from tests.helpers import txn_frame
 
 SF = "sf0.01"
 
@@ -34,68 +40,141 @@ def _seqs(df):
     return sorted(r.seq for r in df.select("seq").collect())
 
 
-@pytest.mark.parametrize("parts", [5])
-def test_alert_stream_equals_batch_across_restart(spark, data_root, parts):
-    data_dir = f"{data_root}/{SF}"
+def _alerts(spark, paths):
+    return read_batches(spark, paths.sink("alerts"), ALERT_SCHEMA)
+
+
+def test_alert_stream_equals_batch_across_restart(spark, data_root):
+    data_dir, parts = f"{data_root}/{SF}", 5
     staging = tempfile.mkdtemp(prefix="feed-split-")
     files = _split(f"{data_dir}/txn_feed.parquet", staging, parts, ["seq"])
     live = tempfile.mkdtemp(prefix="feed-live-")
     work = StreamPaths(tempfile.mkdtemp(prefix="stream-out-"))
+
+    def run():
+        run_same_zip_alert_stream(spark, live, work, glob="part-*.parquet", max_files_per_trigger=1).awaitTermination()
+
     for i, f in enumerate(files):
         os.link(f, os.path.join(live, os.path.basename(f)))
         if i == parts // 2:
-            # first run: stop after the files present so far
-            run_same_zip_alert_stream(spark, live, work, glob="part-*.parquet")
-    # restart on the same checkpoints with the remaining files
-    run_same_zip_alert_stream(spark, live, work, glob="part-*.parquet")
-    # a third run with nothing new adds nothing
-    run_same_zip_alert_stream(spark, live, work, glob="part-*.parquet")
-    streamed = spark.read.schema(ALERT_SCHEMA).parquet(work.sink("alerts"))
+            run()
+    # The same checkpoints with the remaining files, then with nothing new.
+    run()
+    run()
     batch = alerts.same_zip_alerts(spark, data_dir)
-    assert streamed.count() == streamed.select("seq").distinct().count()
-    assert _seqs(streamed) == _seqs(batch)
-    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
+    assert sorted(tuple(r) for r in _alerts(spark, work).collect()) == sorted(tuple(r) for r in batch.collect())
     log = spark.read.text(work.sink("alert_log"))
     assert log.count() == batch.count()
     assert all(r.value.startswith("FRAUD DETECTED - Account: ") for r in log.collect())
 
 
-def test_stacked_stream_equals_batch(spark, data_root):
-    data_dir = f"{data_root}/{SF}"
+@pytest.mark.parametrize("expiry", ["refresh", "stacked", "never"])
+def test_every_expiry_equals_batch(spark, data_root, expiry):
+    data_dir, rule = f"{data_root}/{SF}", SAME_ZIP.but(expiry=expiry)
     staging = tempfile.mkdtemp(prefix="feed-split-")
     _split(f"{data_dir}/txn_feed.parquet", staging, 4, ["seq"])
+    plain, bounded = (StreamPaths(tempfile.mkdtemp(prefix="stream-out-")) for _ in range(2))
+    want = _seqs(detect(spark.read.parquet(f"{data_dir}/txn_feed.parquet"), rule))
+    for work, late in ((plain, None), (bounded, 7 * 86_400_000)):
+        run_same_zip_alert_stream(spark, staging, work, glob="part-*.parquet", max_files_per_trigger=1, rule=rule,
+                                  max_lateness_ms=late).awaitTermination()
+        assert _seqs(_alerts(spark, work)) == want
+    if expiry != "never":
+        def armed(work):
+            detector = LiveDetector([rule], work.state("alerts"), TXN_FEED)
+            return sum(t.read(spark).count() for t in detector.armed.values())
+        assert armed(bounded) < armed(plain)
+
+
+def test_stream_runs_until_stopped(spark, data_root):
+    data_dir = f"{data_root}/{SF}"
+    staging, live = (tempfile.mkdtemp(prefix="feed-") for _ in range(2))
+    first, second = _split(f"{data_dir}/txn_feed.parquet", staging, 2, ["seq"])
     work = StreamPaths(tempfile.mkdtemp(prefix="stream-out-"))
-    run_same_zip_alert_stream(spark, staging, work, glob="part-*.parquet",
-                              rule=SAME_ZIP.but(expiry="stacked"))
-    streamed = spark.read.schema(ALERT_SCHEMA).parquet(work.sink("alerts"))
-    assert _seqs(streamed) == _seqs(alerts.same_zip_alerts_stacked(spark, data_dir))
+    os.link(first, f"{live}/part-0.parquet")
+    query = run_same_zip_alert_stream(spark, live, work, glob="part-*.parquet", available_now=False)
+    query.processAllAvailable()
+    early = _alerts(spark, work).count()
+    armed = streams.armed_state_snapshot_stream(spark, live, work)
+    assert query.isActive and armed.count() > 0
+    os.link(second, f"{live}/part-1.parquet")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert 0 < early < _alerts(spark, work).count()
+    assert _seqs(_alerts(spark, work)) == _seqs(alerts.same_zip_alerts(spark, data_dir))
+
+
+def _live(spark, rule, batches):
+    """The alerts of hand-made batches; each one is a list of rows."""
+    detector = LiveDetector([rule], tempfile.mkdtemp(prefix="live-"), TXN_FEED, columns=["seq"])
+    found = []
+    for number, rows in enumerate(batches):
+        detector.detect(txn_frame(spark, rows), number, lambda df: found.append(_seqs(df)))
+    return found, detector
+
+
+def test_batches_continue_each_other(spark):
+    found, detector = _live(spark, SAME_ZIP, [
+        [(1, 7, 5.0, 0, "A"), (2, 8, 5.0, 0, "A"), (3, None, 5.0, 0, "A")],
+        [(4, 7, 100.0, 5_000, "B"), (1, 7, 5.0, 0, "A")],
+        [(5, 7, 600.0, 9_000, "A"), (6, 8, 600.0, 9_000, "B")],
+        [(7, 7, 600.0, 9_500, "A"), (5, 7, 600.0, 9_000, "A")],
+        []])
+    assert found == [[], [], [5], [], []]
+    assert detector.armed_accounts(spark).count() == 0
+
+
+def test_a_batch_handled_twice_changes_nothing(spark):
+    first, second = [(1, 7, 5.0, 0, "A")], [(2, 7, 600.0, 9_000, "A"), (3, 7, 5.0, 10_000, "A")]
+    detector = LiveDetector([SAME_ZIP], tempfile.mkdtemp(prefix="live-"), TXN_FEED, columns=["seq"])
+    found = []
+    for number, rows in ((0, first), (1, second), (1, second), (2, [(4, 7, 700.0, 11_000, "A")])):
+        detector.detect(txn_frame(spark, rows), number, lambda df: found.append(_seqs(df)))
+    assert found == [[], [2], [2], [4]]
+
+
+def test_leftover_deadline_of_an_earlier_batch_disarms(spark):
+    found, _ = _live(spark, SAME_ZIP.but(expiry="stacked"), [
+        [(1, 7, 5.0, 0, "A"), (2, 7, 5.0, 30_000, "A")],
+        # The first small row's deadline falls due at 60,000 and disarms the second arming.
+        [(3, 7, 600.0, 61_000, "A")]])
+    assert found == [[], []]
+
+
+def test_live_detection_has_no_python_and_splits_hot_accounts(spark, data_root):
+    feed = spark.read.schema(TXN_FEED).parquet(f"{data_root}/{SF}/txn_feed.parquet")
+    detector = LiveDetector([SAME_ZIP], tempfile.mkdtemp(prefix="live-"), TXN_FEED, columns=["seq"], rows_per_chunk=200)
+    plans, found = [], []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        found.extend(_seqs(df))
+
+    for number, half in enumerate([feed.where("seq % 2 = 0 and seq < 0"), feed]):
+        detector.detect(half, number, keep)
+    assert sorted(found) == _seqs(detect(feed, SAME_ZIP))
+    assert "Python" not in plans[1] and "_chunk" in plans[1]
 
 
 def test_topic_stream_matches_batch_detection(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from armwatch.operators.detect import detect
     from armwatch.plans.topic import topic_ingest
     data_dir = f"{data_root}/sf0.1"
     staging = tempfile.mkdtemp(prefix="topic-split-")
     _split(f"{data_dir}/txn_topic.parquet", staging, 3, ["broker_ts", "topic_partition", "msg_offset"])
     work = StreamPaths(tempfile.mkdtemp(prefix="topic-out-"))
-    run_topic_alert_stream(spark, staging, work, glob="part-*.parquet")
+    run_topic_alert_stream(spark, staging, work, glob="part-*.parquet", max_files_per_trigger=1).awaitTermination()
     got = sorted((r.topic_partition, r.msg_offset) for r in spark.read.parquet(work.sink("alerts")).collect())
     valid = topic_ingest(spark, data_dir).withColumn("_bts", F.unix_micros("broker_ts"))
     want = detect(valid, SAME_ZIP, order=["_bts", "topic_partition", "msg_offset"],
                   ids=("topic_partition", "msg_offset"), columns=["topic_partition", "msg_offset"])
-    assert got == sorted((r.topic_partition, r.msg_offset) for r in want.collect())
+    assert got == sorted((r.topic_partition, r.msg_offset) for r in want.collect()) != []
 
 
 def test_stream_keeps_state_only_for_armed_accounts(spark, data_root):
     import duckdb
     data_dir = f"{data_root}/{SF}"
-    work = StreamPaths(tempfile.mkdtemp(prefix="state-out-"))
-    run_same_zip_alert_stream(spark, data_dir, work)
-    state = spark.read.format("statestore").load(work.checkpoint("alerts"))
-    kept = {(r.key.account_id, r.value.groupState.armed) for r in state.collect()}
-    assert all(armed for _, armed in kept)
+    kept = {r.account_id for r in streams.armed_state_snapshot_stream(spark, data_dir).collect()}
     want = {r[0] for r in duckdb.connect().execute(f"""
         SELECT account_id FROM (
           SELECT account_id, arg_max(amount < 10.0, seq) AS last_small
@@ -103,21 +182,13 @@ def test_stream_keeps_state_only_for_armed_accounts(spark, data_root):
           WHERE account_id IS NOT NULL AND lower(CAST(amount AS VARCHAR)) NOT LIKE '%nan%'
             AND (amount < 10.0 OR amount >= 500.0)
           GROUP BY account_id) WHERE last_small""").fetchall()}
-    assert {a for a, _ in kept} == want
+    assert kept == want
 
 
-@pytest.mark.parametrize("rule", [SAME_ZIP, SAME_ZIP.but(expiry="stacked")], ids=["refresh", "stacked"])
-def test_lateness_bound_evicts_armed_state_without_changing_alerts(spark, data_root, rule):
-    data_dir = f"{data_root}/{SF}"
-    staging = tempfile.mkdtemp(prefix="feed-split-")
-    _split(f"{data_dir}/txn_feed.parquet", staging, 4, ["seq"])
-    bounded = StreamPaths(tempfile.mkdtemp(prefix="late-out-"))
-    run_same_zip_alert_stream(spark, staging, bounded, glob="part-*.parquet", rule=rule,
-                              max_lateness_ms=7 * 86_400_000)
-    plain = StreamPaths(tempfile.mkdtemp(prefix="plain-out-"))
-    run_same_zip_alert_stream(spark, staging, plain, glob="part-*.parquet", rule=rule)
-    got = _seqs(spark.read.schema(ALERT_SCHEMA).parquet(bounded.sink("alerts")))
-    assert got == _seqs(spark.read.schema(ALERT_SCHEMA).parquet(plain.sink("alerts")))
-    kept_bounded = spark.read.format("statestore").load(bounded.checkpoint("alerts")).count()
-    kept_plain = spark.read.format("statestore").load(plain.checkpoint("alerts")).count()
-    assert kept_bounded < kept_plain
+def test_armed_state_changes_between_batches(spark):
+    work = StreamPaths(tempfile.mkdtemp(prefix="changes-"))
+    detector = LiveDetector([SAME_ZIP], work.state("alerts"), TXN_FEED, columns=["seq"])
+    for number, rows in enumerate([[(1, 7, 5.0, 0, "A"), (2, 8, 5.0, 0, "A")], [(3, 7, 600.0, 9_000, "A"), (4, 9, 5.0, 0, "A")]]):
+        detector.detect(txn_frame(spark, rows), number, lambda df: df.count())
+    changes = streams.armed_state_changes(spark, work, 1).select("account_id", "was_armed_by", "armed_by").collect()
+    assert sorted(map(tuple, changes)) == [(7, 1, None), (9, None, 4)]
