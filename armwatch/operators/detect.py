@@ -194,16 +194,13 @@ def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
 
     ``txns`` has the transaction columns (``seq, account_id, amount, ts_ms,
     zip_code`` and the clock column).  ``rules`` is a :class:`Rule`, a list of
-    them or a rule table.  A streaming ``txns`` (already free of repeated
-    deliveries) gets the stateful streaming form of the same rule.  Returns one row per alerting large row with the
+    them or a rule table.  Returns one row per alerting large row with the
     alert columns (or ``columns``); with several rules also ``rule_name``.
     """
     order_columns(order)
     rules = collect_rules(rules)
     if txns.isStreaming:
-        from armwatch.streaming.detector import stream_alerts
-        out = stream_alerts(txns, rules, order=order, clock=clock, columns=columns)
-        return out if len(rules) > 1 else out.drop("rule_name")
+        raise ValueError("detect() takes stored rows; armwatch.streaming.jobs.start_detector takes a stream")
     multi = len(rules) > 1
     alert_cols = list(columns or ALERT_COLUMNS)
     out_cols = (["rule_name"] if multi else []) + alert_cols

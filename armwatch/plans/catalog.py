@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from armwatch.plans import alerts, explain, quality, reports, scan, streams, text, topic
-
-_MODULES = (alerts, explain, reports, quality, topic, scan, text, streams)
-
-JOB_NAMES = (
-    "same_zip_alerts", "basic_alerts", "same_zip_alerts_stacked", "basic_alerts_stacked",
-    "same_zip_alerts_never", "basic_alerts_never", "same_zip_alerts_event_order",
-    "same_zip_alerts_ingest_clock", "reference_parity_alerts", "multi_rule_alerts", "rule_overlap",
-    "expiry_mode_diff", "order_mode_diff", "zip_match", "zip_mismatch_disarms", "alert_evidence",
-    "expired_armings", "arming_outcomes", "armed_accounts", "pair_verdicts", "account_sequences",
-    "classify_amounts", "alert_counts_by_zip_day", "alert_counts_by_account", "top_alerting_accounts",
-    "approx_alerting_accounts_by_zip", "alert_gap_quantiles", "alerts_per_rule_day", "threshold_sweep",
-    "alert_budget_threshold_search", "account_activity_summary", "daily_amount_class_counts",
-    "resent_transactions", "replayed_rows", "arrival_lag_by_day", "arrival_lag_quantiles",
-    "amount_quantiles", "out_of_order_rows", "zip_shapes", "topic_ingest", "topic_parse_errors",
-    "topic_offset_gaps", "transactions_scan", "transaction_echo", "alert_log_lines",
-    "alert_record_export", "fan_out_report", "transactions_stream", "same_zip_alert_stream",
-    "basic_alert_stream", "multi_rule_alert_stream", "topic_alert_stream", "alert_backfill",
-    "feed_dedup_stream", "alert_counts_stream", "watermarked_alert_stream", "armed_state_snapshot_stream", "stacked_segment_sizes",
-    "alert_latency_by_day", "hot_account_share_by_day",
-)
+import inspect
+
+from armwatch.plans import alerts, combined, corrections, explain, quality, reports, scan, streams, text, topic
+
+_MODULES = (alerts, explain, reports, quality, corrections, combined, topic, scan, text, streams)
+
+
+def _is_job(module, name: str, value) -> bool:
+    """Jobs are the public functions of (spark, data_dir) that their module defines."""
+    return (inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"])
+
+
+_JOBS = {name: value for module in _MODULES for name, value in vars(module).items() if _is_job(module, name, value)}
+
+JOB_NAMES = tuple(_JOBS)
+
+#: Jobs that can also run without end, as ``f(spark, source_dir, paths, available_now=False)``.
+LIVE_JOBS = {
+    "same_zip_alert_stream": streams.run_same_zip_alert_stream,
+    "basic_alert_stream": streams.run_basic_alert_stream,
+    "topic_alert_stream": streams.run_topic_alert_stream,
+    "feed_dedup_stream": streams.run_feed_dedup_stream,
+}
 
 
 def job(name: str):
-    for module in _MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn) and name in JOB_NAMES:
-            return fn
-    raise KeyError(f"unknown job {name!r}")
+    if name not in _JOBS:
+        raise KeyError(f"unknown job {name!r}")
+    return _JOBS[name]

@@ -13,7 +13,6 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,23 +52,6 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, *, glob:
     return reader.load(folder)
 
 
-def dedup_deliveries(stream: DataFrame, ids=("seq",), clock_ms: str = "ingest_ms",
-                     delay: str | None = None, keep_time: bool = False) -> DataFrame:
-    """Drop repeated deliveries (same ids).
-
-    By default this is exact for any order and any split into batches; the state
-    store keeps the ids of all deliveries.  Where the arrival clock is known to
-    rise from batch to batch up to ``delay``, stating it bounds the state: rows
-    that arrive later than that are dropped.  ``keep_time`` keeps the watermarked
-    ``_arrival_ts`` column for later event-time timeouts."""
-    ts = "_arrival_ts"
-    if delay is None and not keep_time:
-        return stream.dropDuplicates(list(ids))
-    out = stream.withColumn(ts, F.timestamp_millis(F.col(clock_ms))).withWatermark(ts, delay or "0 seconds")
-    out = out.dropDuplicatesWithinWatermark(list(ids)) if delay else out.dropDuplicates(list(ids))
-    return out if keep_time else out.drop(ts)
-
-
 def write_append(df: DataFrame, path: str, checkpoint: str, *, name: str | None = None,
                  available_now: bool = True, fmt: str = "parquet",
                  processing_time: str | None = None) -> StreamingQuery:

@@ -6,8 +6,7 @@ arms the account, joins the next batch.  Under ``stacked`` the pending deadlines
 join it as small rows that would leave the same ones.  The detector then runs as on a stored table: no
 Python on the executors, and hot accounts spread over many tasks.
 
-Repeated deliveries are recognised exactly, however late: the numbers seen so far are kept as
-bitmaps, a few bytes for every 32,768 consecutive deliveries.
+Repeated deliveries are recognised exactly, however late (:class:`Deliveries`).
 
 Idle accounts leave nothing behind.  Where it is known how far a row's clock may lag its arrival
 (``max_lateness_ms``), armed accounts that no later row can set off are forgotten as well.
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armwatch.functions.amounts import is_large, is_small
-from armwatch.functions.bits import has_bit
 from armwatch.operators.detect import detect, order_columns, sequence
 from armwatch.operators.stacked import final_states, fold, hits
 from armwatch.rules import Rule
@@ -30,30 +28,34 @@ CARRIED = "_carried"
 
 
 class Deliveries:
-    """The deliveries seen so far, by their ids: the last one is a running number."""
+    """The deliveries seen so far, by their ids: the last one is a number that rises with arrival.
 
-    def __init__(self, root: str, ids: list[str], schema: T.StructType):
-        *self.others, self.number = ids
-        fields = [schema[c] for c in self.others] + [T.StructField("bucket", T.LongType()), T.StructField("seen", T.BinaryType())]
-        keys = [*self.others, "bucket"]
-        self.ids = ids
-        self.table = KeyedTable(root, T.StructType(fields), keys, {"seen": F.bitmap_or_agg("seen")})
-
-    def _bucket(self) -> Column:
-        return F.bitmap_bucket_number(F.col(self.number).cast("long")).alias("bucket")
+    Each 64 numbers are one row with a bit for each.  Ids without gaps so take a quarter of a byte, scattered ones 16 bytes,
+    all in stored files; a batch looks only at the range of its own numbers.
+    """
 
-    def _position(self) -> Column:
-        return F.bitmap_bit_position(F.col(self.number).cast("long"))
+    def __init__(self, root: str, ids: list[str], schema: T.StructType):
+        *self.others, number = ids
+        self.number = F.col(number).cast("long")
+        self.keys = [*self.others, "word"]
+        fields = [schema[c] for c in self.others] + [T.StructField("word", T.LongType()), T.StructField("bits", T.LongType())]
+        self.table = KeyedTable(root, T.StructType(fields), self.keys, {"bits": F.bit_or("bits")})
+        self.word = F.shiftright(self.number, 6).alias("word")
+        self.bit = self.number.bitwiseAND(F.lit(63)).cast("int")
 
     def first_time(self, rows: DataFrame, batch: int) -> DataFrame:
         """``rows`` without those that an earlier batch delivered."""
-        before = self.table.read(rows.sparkSession, batch)
-        known = rows.withColumn("bucket", self._bucket()).join(before, [*self.others, "bucket"], "left")
-        return known.where(~has_bit(F.col("seen"), self._position())).select(rows.columns)
+        first, last = rows.agg(F.min(self.word), F.max(self.word)).first()
+        if first is None:
+            return rows
+        known = self.table.read(rows.sparkSession, batch, F.col("word").between(first, last))
+        marked = rows.withColumn("word", self.word).join(known, self.keys, "left")
+        return marked.where(F.coalesce(F.getbit("bits", self.bit), F.lit(0)) == 0).select(rows.columns)
 
     def remember(self, rows: DataFrame, batch: int) -> None:
-        marks = rows.select(*self.others, self._bucket(), self._position().alias("at"))
-        self.table.change(marks.groupBy(*self.others, "bucket").agg(F.bitmap_construct_agg("at").alias("seen")), batch)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), self.bit)
+        words = rows.where(self.number.isNotNull()).groupBy(*self.others, self.word).agg(F.bit_or(bit).alias("bits"))
+        self.table.change(words, batch)
 
 
 def _bounds(rule: Rule) -> tuple[float, float, bool]:
