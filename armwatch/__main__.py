@@ -1,12 +1,13 @@
-"""Run one job: ``python -m armwatch JOB DATA_DIR [--out PATH]``."""
+"""Run one job: ``python -m armwatch JOB DATA_DIR [--out PATH]``, or a live one without end: ``--follow PATH``."""
 
 from __future__ import annotations
 
 import argparse
 import sys
 
-from armwatch.plans.catalog import JOB_NAMES, job
+from armwatch.plans.catalog import JOB_NAMES, LIVE_JOBS, job
 from armwatch.session import build_session
+from armwatch.streaming.jobs import StreamPaths
 
 
 def main(argv=None) -> int:
@@ -16,6 +17,8 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="write the result here; default: show it")
     parser.add_argument("--text", action="store_true",
                         help="write the 'line' or 'block' column as a text folder instead of Parquet")
+    parser.add_argument("--follow", metavar="PATH",
+                        help=f"keep running as new files arrive, with outputs and progress below PATH: {', '.join(LIVE_JOBS)}")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -24,7 +27,12 @@ def main(argv=None) -> int:
         return 0
     if not args.data_dir:
         parser.error("DATA_DIR is required")
+    if args.follow and args.job not in LIVE_JOBS:
+        parser.error(f"{args.job} does not run without end")
     spark = build_session(master=args.master)
+    if args.follow:
+        LIVE_JOBS[args.job](spark, args.data_dir, StreamPaths(args.follow), available_now=False).awaitTermination()
+        return 0
     result = job(args.job)(spark, args.data_dir)
     if args.out and args.text:
         column = "line" if "line" in result.columns else "block"
