@@ -9,10 +9,9 @@ order is circular), and a set reads only the blocks that continue as it does.  T
 sets that reach the similarity differ in so few places that some three neighbours
 are always the same in both: for sets up to ``INDEXED_POSITIONS`` this is certain, and for
 larger ones, where only the lowest positions are indexed, two linked sets share
-about half of the blocks.  So a set can leave out its longest ones: a few of any
-length, and up to ``SPARED_BLOCKS`` that hold more than ``LONG_BLOCK`` sets.  This skips
-the long lists of passages that many unrelated texts quote.  That a pair right at the
-similarity shares no more blocks than are left out has a probability below 1e-12.
+about half of the blocks.  So a set can leave out its few longest ones, which skips
+long lists of passages that many unrelated texts quote.  That a pair right at a
+similarity of 0.8 shares no more blocks than are left out has a probability of about 1e-12.
 
 *Answers from a similar set's answers.*  In each block, sets are compared with the
 centre only: the set whose lists are the longest, as an original's are.  The sets
@@ -44,14 +43,15 @@ from armwatch.llm import bit_filter
 from armwatch.llm.components import connected_components
 from armwatch.llm.storage import written
 
-INDEXED_POSITIONS = 200
+INDEXED_POSITIONS = 96
 RUN = 3
 #: Blocks that two large linked sets share at least.
 SHARED_BLOCKS = 4
-SPARED_BLOCKS, LONG_BLOCK = 16, 64
-#: A family of more than ``LARGE_FAMILY`` sets gets a typical set, by the votes of about
-#: ``VOTERS`` of them.  Any set would do for finding all links; a typical one saves comparisons.
-LARGE_FAMILY, VOTERS = 64, 16
+#: Sets that share a difference with more than so many others form a family of their own.
+LONG_BLOCK = 64
+#: So many sets of each family vote on its typical set.  Any set would do for finding all links; a typical
+#: one saves comparisons.
+VOTERS = 31
 MAX_FILTER_BYTES = 64 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,6 +114,12 @@ def difference(one: np.ndarray, typical: np.ndarray, percent: int) -> tuple[int,
     return len(apart), apart[:most_differences(len(one), percent) + 1]
 
 
+def typical_set(voters: list[np.ndarray]) -> np.ndarray:
+    """The sorted shingles that more than half of the sets have."""
+    shingles, votes = np.unique(np.concatenate(voters), return_counts=True)
+    return shingles[2 * votes > len(voters)]
+
+
 def most_differences(n: int | Column, percent: int) -> int | Column:
     """The most shingles in which a set of ``n`` can differ from one that is linked with it."""
     if isinstance(n, Column):
@@ -129,14 +135,27 @@ def _differences(one: Column, typical: Column, percent: int) -> Column:
     return of(one, typical)
 
 
+def _typical(voters: Column) -> Column:
+    @F.pandas_udf("array<long>")
+    def of(families: pd.Series) -> pd.Series:
+        return families.map(typical_set)
+
+    return of(voters)
+
+
+def _possibly_in(rows: DataFrame, column: str, ids: DataFrame, n_ids: int) -> DataFrame:
+    """The ``rows`` whose ``column`` is in the one column of ``ids``, and few others; nothing is shuffled but the ids."""
+    blocks = bit_filter.block_count(n_ids, MAX_FILTER_BYTES)
+    wanted = bit_filter.build(ids.select(F.xxhash64(ids.columns[0])), blocks)
+    hashed = rows.withColumn("hash", F.xxhash64(column))
+    return bit_filter.test(hashed, "hash", wanted, blocks, "maybe").where("maybe").select(rows.columns)
+
+
 class _Verifier:
     """Exact comparisons of pairs, from the whole sets of the documents that are in any pair."""
 
     def __init__(self, docs: DataFrame, ids: DataFrame, n_ids: int, width: int, percent: int):
-        blocks = bit_filter.block_count(n_ids, MAX_FILTER_BYTES)
-        wanted = bit_filter.build(ids.select(F.xxhash64("id")), blocks)
-        hashed = docs.withColumn("hash", F.xxhash64("id"))
-        maybe = bit_filter.test(hashed, "hash", wanted, blocks, "maybe").where("maybe")
+        maybe = _possibly_in(docs, "id", ids, n_ids)
         sets = maybe.select("id", _whole_sets(F.col("text"), width).alias("shingles")).dropDuplicates(["id"])
         self.sets = written(sets, "shingle-sets")
         self.percent = percent
@@ -148,24 +167,21 @@ class _Verifier:
         """Those of ``pairs`` (node, other) that reach the similarity."""
         shared = F.size(F.array_intersect("set_a", "set_b"))
         either = F.size("set_a") + F.size("set_b") - shared
-        both = pairs.join(self._sets("node", "set_a"), "node").join(self._sets("other", "set_b"), "other")
+        pairs = written(pairs, f"{label}-pairs")
+        n = pairs.count()
+        sets = lambda id_name, set_name: _possibly_in(self._sets(id_name, set_name), id_name, pairs.select(id_name), n)
+        both = pairs.join(sets("node", "set_a"), "node").join(sets("other", "set_b"), "other")
         return written(both.where(100 * shared >= self.percent * either).select("node", "other"), label)
 
     def _typical_sets(self, met: DataFrame) -> DataFrame:
-        """other, typical: for each centre that many sets met, the shingles that most of them have."""
-        large = met.groupBy("other").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > LARGE_FAMILY)
-        asked = met.join(large, "other").where(F.pmod(F.xxhash64("node"), F.floor(F.col("members") / VOTERS)) == 0)
-        voters = asked.groupBy("other").agg(F.count(F.lit(1)).alias("voters"))
-        votes = (asked.join(self._sets("node", "shingles"), "node").select("other", F.explode("shingles").alias("shingle"))
-                 .groupBy("other", "shingle").agg(F.count(F.lit(1)).alias("votes")))
-        return (votes.join(voters, "other").where("2 * votes > voters")
-                .groupBy("other").agg(F.sort_array(F.collect_list("shingle")).alias("typical")))
+        """other, typical: for each centre, the shingles that most of up to ``VOTERS`` sets around it have."""
+        voters = met.groupBy("other", F.pmod(F.xxhash64("node"), F.lit(VOTERS)).alias("seat")).agg(F.min("node").alias("node"))
+        return (voters.join(self._sets("node", "shingles"), "node").groupBy("other")
+                .agg(F.collect_list("shingles").alias("voters")).select("other", _typical(F.col("voters")).alias("typical")))
 
     def differences(self, met: DataFrame) -> DataFrame:
         """``met`` (node, weight, other) with n, apart and first: the differences to the typical set around ``other``."""
-        around = self._sets("other", "own").join(met.select("other").distinct(), "other", "left_semi").join(
-            self._typical_sets(met), "other", "left").select("other", F.coalesce("typical", "own").alias("typical"))
-        found = met.join(self._sets("node", "shingles"), "node").join(around, "other").select(
+        found = met.join(self._sets("node", "shingles"), "node").join(self._typical_sets(met), "other").select(
             "node", "weight", "other", F.size("shingles").alias("n"),
             _differences(F.col("shingles"), F.col("typical"), self.percent).alias("d"))
         return written(found.select("node", "weight", "other", "n", "d.apart", "d.first"), "differences")
@@ -193,17 +209,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
 def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (node, other) whose components are those of all links between different sets."""
     allowed = 1 - percent / 100
-    postings = sets.select("id", "n", F.explode("blocks").alias("block")).repartition("block")
+    postings = sets.select("id", F.explode("blocks").alias("block")).repartition("block")
     lists = postings.groupBy("block").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     # Each difference breaks at most RUN blocks, which is a bound for small sets.
     shared = F.least(F.lit(SHARED_BLOCKS), F.ceil(F.col("n") * (1 - RUN * allowed) - 1e-9))
-    spared = F.least(F.col("n"), F.lit(INDEXED_POSITIONS)) * (SPARED_BLOCKS / INDEXED_POSITIONS)
     of_set = Window.partitionBy("id")
     longest_first = of_set.orderBy(F.desc("length"), "block")
-    filed = written(postings.join(lists, "block").withColumn("place", F.row_number().over(longest_first))
+    filed = written(postings.join(lists, "block").join(sets.select("id", "n"), "id").withColumn("place", F.row_number().over(longest_first))
                     .withColumn("weight", F.sum("length").over(of_set))
-                    .where((F.col("place") >= shared) & ((F.col("place") > spared) | (F.col("length") <= LONG_BLOCK)))
-                    .select("id", "weight", "block"), "index-lists")
+                    .where(F.col("place") >= shared).select("id", "weight", "block"), "index-lists")
     members = filed.select("id").distinct()
     verifier = _Verifier(texts, members, members.count(), width, percent)
     stars = verifier.linked(_nearest_centres(filed), "stars")
