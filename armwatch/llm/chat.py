@@ -5,6 +5,8 @@ order: text is escaped, an image, audio or document becomes a placeholder such a
 ``<|image:2|>``, whose number points into the conversation's attachments, and each
 attachment records how many tokens it expands to.
 
+Text parts in a row are escaped as one text, so that no control string comes about where they meet.
+
 The template is ``<|turn|>ROLE<|text|>CONTENT<|end|>`` per turn.  All control
 strings begin with ``<|``; inside roles and texts every ``<|``, and every ``<``
 followed by backslashes and ``|``, gets one more backslash, which ``unescape``
@@ -49,6 +51,17 @@ def _tokens(part: Column) -> Column:
             .otherwise(F.coalesce(part["pages"], F.lit(1)) * TOKENS_PER_PAGE)).cast("long")
 
 
+def _content(parts: Column) -> Column:
+    """Texts and media markers in order; ``done`` is escaped, and ``open`` the text since the last marker."""
+    def add(so_far: Column, part: Column) -> Column:
+        text = F.concat(so_far["open"], F.coalesce(part["text"], F.lit("")))
+        return F.when(part["marker"].isNull(), F.struct(so_far["done"].alias("done"), text.alias("open"))).otherwise(
+            F.struct(F.concat(so_far["done"], escape(so_far["open"]), part["marker"]).alias("done"), F.lit("").alias("open")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, add, lambda all_: F.concat(all_["done"], escape(all_["open"])))
+
+
 def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  parts: str = "parts", loss_role: str = "assistant") -> DataFrame:
     """One row per conversation: formatted text, loss spans, attachments and expanded tokens.
@@ -67,12 +80,12 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         "media_before": F.coalesce(F.sum(F.size(F.filter("parts", is_media))).over(so_far), F.lit(0)),
     })
     numbered = lambda i: F.col("media_before") + F.size(F.filter(F.slice("parts", 1, i + 1), is_media))
-    visited = F.transform("parts", lambda part, i: F.when(is_media(part), F.concat(
-        F.lit("<|"), part["kind"], F.lit(":"), numbered(i).cast("string"), F.lit("|>"))).otherwise(escape(part["text"])))
+    markers = F.transform("parts", lambda part, i: F.struct(F.when(is_media(part), F.concat(
+        F.lit("<|"), part["kind"], F.lit(":"), numbered(i).cast("string"), F.lit("|>"))).alias("marker"), part["text"].alias("text")))
     attached = F.filter(F.transform("parts", lambda part, i: F.when(is_media(part), F.struct(
         numbered(i).alias("number"), part["kind"].alias("kind"), part["uri"].alias("uri"),
         _tokens(part).alias("tokens")))), lambda a: a.isNotNull())
-    pieces = placed.select("conversation", "position", "role", F.array_join(visited, "").alias("content"),
+    pieces = placed.select("conversation", "position", "role", _content(markers).alias("content"),
                            attached.alias("attachments")).withColumns({
         "head": F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)), "length": F.char_length("content")})
     through = Window.partitionBy("conversation").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

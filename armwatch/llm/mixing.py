@@ -57,10 +57,10 @@ def find_exponent(tokens: np.ndarray, sources: np.ndarray, max_repeats: float, m
 
 
 def mix(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy: float | None = None,
-        source_col: str = "source", text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` repeated as the mixture asks, each copy with a struct ``mix``.
+        source_col: str = "source", text_col: str = "text", id_col: str = "doc_id", into: str = "mix") -> DataFrame:
+    """``docs`` repeated as the mixture asks, each copy with a struct column ``into``, which replaces one of that name.
 
-    ``mix`` has weight (the source's target weight), tokens, pass, and order: sorting
+    It has weight (the source's target weight), tokens, pass, and order: sorting
     a source's rows by pass and order gives its block permutations.
     """
     source = F.xxhash64(F.col(source_col))
@@ -75,11 +75,11 @@ def mix(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy: float |
                .join(plan, "_source").withColumn("_block", F.pmod("_draw", "_blocks"))
                .join(last_pass, ["_source", "_block"], "left"))
     copies = F.col("_passes") + F.coalesce((F.col("_draw") <= F.col("_until")).cast("long"), F.lit(0))
-    columns = [F.col(c) for c in docs.columns if c != "mix"]
+    columns = [F.col(c) for c in docs.columns if c != into]
     return (planned.withColumn("_pass", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
             .select(*columns, F.struct(
                 F.col("_weight").alias("weight"), tokens.alias("tokens"), F.col("_pass").alias("pass"),
-                F.struct(_turn(F.col("_pass")).alias("block"), F.col("_draw").alias("draw")).alias("order")).alias("mix")))
+                F.struct(_turn(F.col("_pass")).alias("block"), F.col("_draw").alias("draw")).alias("order")).alias(into)))
 
 
 def _turn(pass_: Column) -> Column:

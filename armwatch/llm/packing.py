@@ -3,8 +3,9 @@
 Documents are dealt at random (by a hash of their id) over slots, one task each,
 so every slot sees every source.  Inside a slot each source has a queue.  Before a
 sequence is filled, every source is credited its target share of the tokens; the
-source that is owed most is served first, a turn at a time, until the sequence is
-full.  What a source got too much or too little stays on its account for the next
+source that is owed most is served first, with what it is owed, until the sequence is
+full.  So each full sequence has the target shares as long as every queue holds text, but for sources that are owed less than
+``TURN_TOKENS``: these wait a few sequences for a turn.  What a source got too much or too little stays on its account for the next
 sequences, and each slot starts with the balance that the slots before it leave.
 The target is each source's share of the input, so that all queues run dry together.
 
@@ -35,12 +36,13 @@ from pyspark.sql import functions as F
 from armwatch.llm.storage import written
 
 SEQUENCE_TOKENS = 1024
-TURN_TOKENS = 256
+TURN_TOKENS = 16
 END_TOKEN = 0
 SLOT_BYTES = 48 << 20
 MAX_SLOTS = 20_000
 BUFFERED_TOKENS = 1 << 21
 CACHED_WORDS = 600_000
+LONG_SPACE = 100_000
 OUTPUT_ROWS = 5_000
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: The same vocabulary with its added tokens, such as the one for the end of a text.
@@ -55,6 +57,7 @@ class Tokenizer(dict):
 
     A single space between two other characters always starts a new token, so
     the stretches between such spaces can be encoded, and looked up, one by one.
+    The pattern's matcher gives up on a very long run of white space, so texts with one go through the full tokenizer.
     With ``added_tokens``, texts that spell out an added token get its id there.
     """
 
@@ -68,11 +71,15 @@ class Tokenizer(dict):
         with open(os.path.join(folder, VOCABULARY_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.double_space = regex.compile(r"\s\s")
+        self.double_space, self.long_space = regex.compile(r"\s\s"), regex.compile(rf"\s{{{LONG_SPACE}}}")
 
     @cached_property
-    def with_added(self) -> tokenizers.Tokenizer:
-        return tokenizers.Tokenizer.from_file(self.definition)
+    def full(self) -> tokenizers.Tokenizer:
+        with open(self.definition, encoding="utf-8") as text:
+            definition = json.load(text)
+        if not self.added:
+            definition["added_tokens"] = []
+        return tokenizers.Tokenizer.from_str(json.dumps(definition))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -86,8 +93,8 @@ class Tokenizer(dict):
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(token in text for token in self.added):
-            return np.array(self.with_added.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if any(token in text for token in self.added) or len(text) > LONG_SPACE and self.long_space.search(text):
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if text[0].isspace() or text[-1].isspace() or self.double_space.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
@@ -119,7 +126,7 @@ class SlotPacker:
             while room:
                 source = max((s for s, q in self.queues.items() if q), key=self.owed.__getitem__)
                 doc = self.queues[source][0]
-                n = min(room, self.turn, len(doc[1]) // 4 - doc[2])
+                n = min(room, max(self.turn, round(self.owed[source])), len(doc[1]) // 4 - doc[2])
                 if taken and taken[-1][0] is doc:
                     taken[-1][2] += n
                 else:
@@ -163,11 +170,13 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence_tokens: int
     Each row is ``length`` tokens of a document from token ``start`` on, at
     ``offset`` in sequence ``sequence_id``; ``ids`` holds them as little-endian
     32-bit integers.  ``tokenizer_dir`` defaults to TOKENIZER_DIR on each executor.
+    A source is served at least ``turn_tokens`` at a time, if its document has so many left.
     ``added_tokens`` reads the vocabulary's added tokens in texts as such, not as plain text.
     """
     dealt, n_slots = _slots(docs.select("doc_id", "source", "text"))
     accounts = _accounts(dealt)
-    rows = accounts.unionByName(dealt.withColumn("turn", F.xxhash64("doc_id", F.lit(1))), allowMissingColumns=True)
+    # The row number sets the copies of a repeated document far apart.
+    rows = accounts.unionByName(dealt.withColumn("turn", F.xxhash64("doc_id", F.monotonically_increasing_id())), allowMissingColumns=True)
     rows = rows.repartitionById(n_slots, F.col("slot")).sortWithinPartitions(
         "slot", F.col("share").isNull(), "turn", "doc_id")
 
