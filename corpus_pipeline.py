@@ -8,6 +8,9 @@ as Parquet and read again as the next stage's documents:
 3. near_dedup      keep one of each group of near duplicates
 4. mixing          repeat the smaller sources up to their target weights
 5. packing         cut the documents into full training sequences
+
+Defined results: a null text counts as empty everywhere; of equal texts the document with the largest id stays, of near
+duplicates the one with the smallest, and of repeated rows one; further columns are handed on as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mixing.mix(docs).select(docs.columns)
+    return mixing.mix(docs, into="_mixture").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
