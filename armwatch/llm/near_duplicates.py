@@ -169,7 +169,7 @@ class _Verifier:
         either = F.size("set_a") + F.size("set_b") - shared
         pairs = written(pairs, f"{label}-pairs")
         n = pairs.count()
-        sets = lambda id_name, set_name: _possibly_in(self._sets(id_name, set_name), id_name, pairs.select(id_name), n)
+        sets = lambda id_name, set_name: _possibly_in(self._sets(id_name, set_name), id_name, pairs.select(id_name).distinct(), n)
         both = pairs.join(sets("node", "set_a"), "node").join(sets("other", "set_b"), "other")
         return written(both.where(100 * shared >= self.percent * either).select("node", "other"), label)
 
