@@ -20,7 +20,7 @@ from armwatch.rules import BASIC, SAME_ZIP
 from armwatch.schema import ALERT_COLUMNS, ALERT_SCHEMA, BASIC_ALERT_COLUMNS, BASIC_TXN_FEED, TXN_FEED, TXN_TOPIC
 from armwatch.session import fresh_path, work_dir
 from armwatch.sources.tables import read_rules, read_txn_feed
-from armwatch.streaming.event_time import event_time_alerts
+from armwatch.streaming.event_time import EventTimeDetector
 from armwatch.streaming.jobs import StreamPaths, alert_log, feed_stream, read_stream, start_batches, start_detector, wait_all, write_append
 from armwatch.streaming.live import Deliveries, LiveDetector
 from armwatch.streaming.tables import KeyedTable, batch_name, publish, read_batches, replace_output
@@ -185,12 +185,13 @@ def watermarked_alert_stream(spark: SparkSession, data_dir: str, lateness: str =
                              paths: StreamPaths | None = None) -> DataFrame:
     """Streaming same-zip detection in event-time order with a lateness bound."""
     paths = paths or _paths(spark, "watermarked_alert_stream")
-    # The event-time operator skips repeats itself, so no second watermark.
-    txns = feed_stream(spark, data_dir)
-    q = write_append(event_time_alerts(txns, lateness=lateness), paths.sink("alerts"),
-                     paths.checkpoint("alerts"), name="watermarked_alerts")
-    wait_all([q])
-    return spark.read.schema(ALERT_SCHEMA).parquet(paths.sink("alerts"))
+    detector = EventTimeDetector(SAME_ZIP, paths.state("alerts"), lateness)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        detector.detect(batch, number, lambda alerts: publish(alerts, paths.sink("alerts"), batch_name(number)))
+
+    wait_all([start_batches(feed_stream(spark, data_dir), handle, paths.checkpoint("alerts"), name="watermarked_alerts")])
+    return read_batches(spark, paths.sink("alerts"), ALERT_SCHEMA)
 
 
 def armed_state(spark: SparkSession, paths: StreamPaths, before: int | None = None) -> DataFrame:

@@ -1,94 +1,53 @@
-"""Event-time ordered detection on a stream, with a lateness bound."""
+"""Event-time ordered detection on a stream, with a lateness bound.
 
-from __future__ import annotations
+The watermark trails the latest event time by the lateness bound.  A row older than the watermark on arrival is dropped as
+too late, and a row is judged once the watermark has passed it, when no earlier row can follow.  Whether it alerts depends only on the
+rows of the window before it, so all that a batch hands on are the rows from one window before the watermark onwards.  Each
+batch goes through the batch detector, so hot accounts are split there as well.
+"""
 
-import sys
+from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from armwatch.functions.amounts import is_large, is_small
-from armwatch.rules import SAME_ZIP
-from armwatch.schema import ALERT_SCHEMA
-
-# The state function runs on executors; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-WATERMARK_STATE = T.StructType([
-    T.StructField("buffer", T.ArrayType(T.StructType([
-        T.StructField("ts_ms", T.LongType()), T.StructField("seq", T.LongType()),
-        T.StructField("small", T.BooleanType()), T.StructField("zip_code", T.StringType()),
-        T.StructField("amount", T.DoubleType())]))),
-    T.StructField("last_ts", T.LongType()), T.StructField("last_seq", T.LongType()),
-    T.StructField("armed", T.BooleanType()), T.StructField("arm_ts", T.LongType()),
-    T.StructField("arm_zip", T.StringType()),
-])
-
-
-def event_time_alerts(txns: DataFrame, rule=SAME_ZIP, lateness: str = "10 minutes") -> DataFrame:
-    """Same-zip detection in event-time order on a stream.
-
-    Rows wait in per-account state until the event-time watermark passes them,
-    then are handled in (ts_ms, seq) order.  A row older than the watermark on
-    arrival (or older than rows already handled) is dropped as too late.  An
-    idle account's state is removed; an armed one is removed once the watermark
-    is a full window past its arming, when no admissible row can alert.
-    """
-    small = is_small(F.col("amount"), rule.small_below)
-    large = is_large(F.col("amount"), rule.large_from, rule.large_inclusive)
-    src = (txns.filter(F.col("account_id").isNotNull() & (small | large))
-           .withColumn("_event_ts", F.timestamp_millis("ts_ms"))
-           .withWatermark("_event_ts", lateness)
-           .select("account_id", "seq", "ts_ms", "zip_code", "amount", small.alias("small"), "_event_ts"))
-    # Only plain values go into the function shipped to the executors.
-    window = int(rule.window_ms)
-    match_zip = bool(rule.match_zip)
-    out_schema = ALERT_SCHEMA
-    out_names = [f.name for f in out_schema.fields]
-
-    def fn(key, pdfs, state):
-        wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            buffer, last_ts, last_seq, armed, arm_ts, arm_zip = state.get
-            buffer = [tuple(b) for b in (buffer or [])]
-        else:
-            buffer, last_ts, last_seq, armed, arm_ts, arm_zip = [], None, None, False, None, None
-        seen = {b[1] for b in buffer}
-        for pdf in pdfs:
-            for ts, seq, sm, zc, amt in zip(pdf["ts_ms"].tolist(), pdf["seq"].tolist(), pdf["small"].tolist(),
-                                            pdf["zip_code"].tolist(), pdf["amount"].tolist()):
-                if seq in seen or ts < wm or (last_ts is not None and (ts, seq) <= (last_ts, last_seq)):
-                    continue
-                seen.add(seq)
-                buffer.append((int(ts), int(seq), bool(sm), zc if isinstance(zc, str) else None, float(amt)))
-        buffer.sort()
-        ready = [b for b in buffer if b[0] < wm]
-        buffer = [b for b in buffer if b[0] >= wm]
-        hits = []
-        for ts, seq, is_sm, zip_code, amount in ready:
-            last_ts, last_seq = ts, seq
-            if is_sm:
-                armed, arm_ts, arm_zip = True, ts, zip_code
-                continue
-            if armed and ts - arm_ts < window and (not match_zip or (
-                    arm_zip is not None and zip_code is not None and arm_zip == zip_code)):
-                hits.append((int(key[0]), seq, ts, zip_code, amount))
-            armed, arm_ts, arm_zip = False, None, None
-        if armed and wm >= arm_ts + window:
-            armed, arm_ts, arm_zip = False, None, None
-        if not buffer and not armed:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((buffer, last_ts, last_seq, armed, arm_ts, arm_zip))
-            nxt = [b[0] for b in buffer] + ([arm_ts + window] if armed else [])
-            state.setTimeoutTimestamp(max(min(nxt), wm) + 1)
-        yield pd.DataFrame(hits, columns=out_names)
 
-    return src.groupBy("account_id").applyInPandasWithState(
-        fn, out_schema, WATERMARK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+from armwatch.operators.detect import detect, non_neutral_rows
+from armwatch.rules import Rule
+from armwatch.schema import ALERT_COLUMNS, ALERT_SCHEMA
+from armwatch.streaming.tables import Files, batch_name, publish
+
+WATERMARK = T.StructType([T.StructField("watermark", T.LongType())])
+
+
+class EventTimeDetector:
+    """Finds the alerts of one micro-batch after the other, in order of event time; its state lies below ``root``."""
+
+    def __init__(self, rule: Rule, root: str, lateness: str = "10 minutes"):
+        if rule.expiry != "refresh":
+            raise ValueError("only refresh expiry forgets what lies a window back")
+        self.rule, self.root, self.lateness = rule, root, lateness
+        self._written: list[str] = []
+
+    def detect(self, batch: DataFrame, number: int, deliver) -> None:
+        """Pass the alerts that batch ``number`` settles to ``deliver``, then store the rows that later ones need."""
+        spark, before = batch.sparkSession, batch_name(number - 1)
+        rows = non_neutral_rows(batch, [self.rule]).select(ALERT_COLUMNS)
+        passed = 0
+        if Files(spark, self.root).exists(f"{self.root}/watermark/{before}"):
+            passed = spark.read.schema(WATERMARK).parquet(f"{self.root}/watermark/{before}").first()[0]
+        rows = rows.where(F.col("ts_ms") >= passed)
+        allowed = F.expr(f"unix_millis(timestamp_millis(0) + interval '{self.lateness}')")
+        latest = rows.agg(F.max("ts_ms") - allowed).first()[0]
+        watermark = passed if latest is None else max(passed, latest)
+        if Files(spark, self.root).exists(f"{self.root}/recent/{before}"):
+            rows = rows.unionByName(spark.read.schema(ALERT_SCHEMA).parquet(f"{self.root}/recent/{before}"))
+        alerts = detect(rows, self.rule, order="event_time")
+        deliver(alerts.where((F.col("ts_ms") >= passed) & (F.col("ts_ms") < watermark)))
+        recent = rows.where(F.col("ts_ms") >= watermark - self.rule.window_ms).dropDuplicates(["account_id", "seq"])
+        if not Files(spark, self.root).exists(f"{self.root}/recent/{batch_name(number)}"):
+            self._written.append(publish(recent, f"{self.root}/recent", batch_name(number)))
+        publish(spark.createDataFrame([(watermark,)], WATERMARK).coalesce(1), f"{self.root}/watermark", batch_name(number))
+        # The batch before this one is still needed if this one is handled again.
+        while len(self._written) > 2:
+            Files(spark, self.root).remove(self._written.pop(0))
