@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from armwatch.functions.amounts import is_large, is_small
 from armwatch.operators.detect import detect, order_columns, sequence
-from armwatch.operators.stacked import final_states, fold, hits
+from armwatch.operators.stacked import ROWS_PER_CHUNK, final_states, fold, hits
 from armwatch.rules import Rule
 from armwatch.streaming.tables import KeyedTable
 
@@ -113,7 +113,7 @@ class LiveDetector:
             table = self.armed[f"deadlines-{rule.name}"]
             rows = self._with_carried(fresh, table, number)
             folded = fold(sequence(rows, [rule], order=self.order, clock=self.clock, ids=self.ids,
-                                   rows_per_chunk=self.rows_per_chunk), [*self.columns, CARRIED]).persist()
+                                   rows_per_chunk=self.rows_per_chunk or ROWS_PER_CHUNK), [*self.columns, CARRIED]).persist()
             kept.append(folded)
             found.append(hits(folded).where(~F.col(CARRIED)).select(F.lit(rule.name).alias("rule_name"), *self.columns))
             known = rows.where(CARRIED).select("account_id", F.col(CARRIED).alias("known")).distinct()

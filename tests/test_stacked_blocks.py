@@ -3,7 +3,8 @@ segments are folded in verified blocks and must equal the sequential model."""
 
 import pytest
 
-from armwatch.operators.detect import detect
+from armwatch.operators import stacked
+from armwatch.operators.detect import detect, sequence
 from armwatch.rules import Rule
 from armwatch.sources.synthetic import generate_transactions
 from tests import model
@@ -41,3 +42,10 @@ def test_clock_running_backwards_still_exact(spark):
     rule = DENSE.but(match_zip=False)
     assert sorted(r.seq for r in detect(df, rule, rows_per_chunk=50).select("seq").collect()) == want
     df.unpersist()
+
+
+def test_blocks_stay_small_however_large_the_chunks_are(spark, monkeypatch):
+    monkeypatch.setattr(stacked, "BLOCK_ROWS", 100)
+    df = generate_transactions(spark, 1200, seed=9, accounts=1, step_ms=700)
+    folded = stacked.fold(sequence(df, [DENSE], rows_per_chunk=600), ["seq"])
+    assert folded.count() >= 12
