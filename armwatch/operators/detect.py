@@ -24,23 +24,24 @@ state provably starts empty at each segment (see
 :mod:`armwatch.operators.stacked`, which also keeps long segments of hot
 accounts bounded).
 
-Several rules run in one pass: each row is paired with the rules under which it
-is not neutral (an inline array of the rules, exploded; no join), and the
-sequence key becomes (rule, account).  Refresh and never rules with the same
-amount bounds share one previous-row lookup.  Hot accounts are split by
+Several rules share one shuffle: each row that counts under any rule is sent to its
+account once.  Refresh and never rules look up the last row that counts under their amount
+bounds, all in one scan; stacked ones fold their part of the rows in place.  Hot accounts are split by
 :class:`armwatch.operators.sequence.KeyedSequence`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armwatch.functions.amounts import is_large, is_small
 from armwatch.operators.sequence import KeyedSequence, Prior
-from armwatch.operators.stacked import stacked_alerts
+from armwatch.operators.stacked import ROWS_PER_CHUNK, stacked_alerts
 from armwatch.rules import Rule
 from armwatch.schema import ALERT_COLUMNS
 
@@ -152,40 +153,44 @@ def annotate(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
               .withColumn("_alert", F.col("_large") & F.col("_armed") & _zip_ok(prev["zip_code"], F.col("zip_code"))))
 
 
-def _shared_plain_alerts(txns: DataFrame, rules: list[Rule], *, order, clock: str,
-                         rows_per_chunk: int | None, ids, out_cols: list[str]) -> DataFrame:
-    """Refresh and never rules, sharing one previous-row lookup among rules
-    with the same amount bounds (their non-neutral rows are the same).  Each
-    shared row is then tested against every rule of its class."""
-    classes: dict[tuple, list[Rule]] = {}
+def _counts(rule: Rule) -> Column:
+    return is_small(F.col("amount"), rule.small_below) | is_large(F.col("amount"), rule.large_from, rule.large_inclusive)
+
+
+def _shared_sequence(txns: DataFrame, rules: list[Rule], *, order, clock: str, rows_per_chunk: int | None,
+                     ids, out_cols: list[str]) -> KeyedSequence:
+    """The rows that count under any of ``rules``, each of them once."""
+    columns = dict.fromkeys(["account_id", "amount", "zip_code", *order_columns(order), *ids, *out_cols])
+    rows = txns.where(F.col("account_id").isNotNull() & F.col(clock).isNotNull() & reduce(or_, map(_counts, rules))).select(
+        *columns, F.col(clock).cast("long").alias("_clock"))
+    return KeyedSequence(rows, ["account_id"], order_columns(order), rows_per_chunk=rows_per_chunk, dedup=list(ids))
+
+
+def _plain_alerts(seqs: KeyedSequence, rules: list[Rule], out_cols: list[str]) -> DataFrame:
+    """Refresh and never rules: one lookup of the last row that counts for every pair of amount bounds."""
+    bounds: dict[tuple, str] = {}
+    last = {}
     for r in rules:
-        classes.setdefault((float(r.small_below), float(r.large_from), bool(r.large_inclusive)), []).append(r)
-    class_rules = [Rule(f"bounds_{i}", sb, lf, inc, 1, False, "never")
-                   for i, (sb, lf, inc) in enumerate(classes)]
-    a = annotate(txns, class_rules, order=order, clock=clock,
-                 rows_per_chunk=rows_per_chunk, ids=ids)
-    if len(class_rules) == 1:
-        a = a.withColumn("rule_name", F.lit(class_rules[0].name))
-    members = None
-    for cr, group in zip(class_rules, classes.values()):
-        arr = F.array(*[F.struct(F.lit(r.name).alias("name"), F.lit(int(r.window_ms)).cast("long").alias("window"),
-                                 F.lit(bool(r.match_zip)).alias("match_zip"),
-                                 F.lit(r.expiry == "never").alias("no_expiry")) for r in group])
-        members = F.when(F.col("rule_name") == cr.name, arr) if members is None else members.when(
-            F.col("rule_name") == cr.name, arr)
-    prev = F.col("_prev")
-    candidates = a.filter(F.col("_large") & F.coalesce(prev["small"], F.lit(False)))
-    zip_same = F.coalesce(prev["zip_code"] == F.col("zip_code"), F.lit(False))
-    elapsed = F.col("_clock") - prev["clock"]
-    hit = candidates.select("*", F.explode(F.filter(
-        members, lambda m: (m["no_expiry"] | (elapsed < m["window"])) & (~m["match_zip"] | zip_same))).alias("_m"))
-    return hit.withColumn("rule_name", F.col("_m.name")).select(*out_cols)
+        name = bounds.setdefault((float(r.small_below), float(r.large_from), bool(r.large_inclusive)), f"_last_{len(bounds)}")
+        last[name] = (_counts(r), F.struct(is_small(F.col("amount"), r.small_below).alias("small"), "_clock", "zip_code"))
 
+    def hit(r: Rule) -> Column:
+        prev = F.col(bounds[float(r.small_below), float(r.large_from), bool(r.large_inclusive)])
+        # A row that is small and large at once is small.
+        test = (_counts(r) & ~is_small(F.col("amount"), r.small_below) & prev["small"])
+        if r.expiry != "never":
+            test = test & (F.col("_clock") - prev["_clock"] < r.window_ms)
+        return test & (prev["zip_code"] == F.col("zip_code")) if r.match_zip else test
 
-def _stacked_alerts(txns: DataFrame, rules: list[Rule], *, order, clock: str,
-                    rows_per_chunk: int | None, out_cols: list[str], ids) -> DataFrame:
-    seqs = sequence(txns, rules, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
-    return stacked_alerts(seqs, out_cols)
+    names = F.array_compact(F.array(*[F.when(hit(r), F.lit(r.name)) for r in rules]))
+    return seqs.prior(seqs.frame, Prior(last=last)).select(F.explode(names).alias("rule_name"), *out_cols)
+
+
+def _stacked_alerts(seqs: KeyedSequence, rule: Rule, out_cols: list[str]) -> DataFrame:
+    rows = seqs.frame.where(_counts(rule)).select(
+        "*", is_small(F.col("amount"), rule.small_below).alias("_small"),
+        F.lit(int(rule.window_ms)).cast("long").alias("window_ms"), F.lit(bool(rule.match_zip)).alias("match_zip"))
+    return stacked_alerts(seqs.part(rows), out_cols).select(F.lit(rule.name).alias("rule_name"), *out_cols)
 
 
 def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
@@ -201,26 +206,14 @@ def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
     rules = collect_rules(rules)
     if txns.isStreaming:
         raise ValueError("detect() takes stored rows; armwatch.streaming.jobs.start_detector takes a stream")
-    multi = len(rules) > 1
     alert_cols = list(columns or ALERT_COLUMNS)
-    out_cols = (["rule_name"] if multi else []) + alert_cols
+    options = {"order": order, "clock": clock, "rows_per_chunk": rows_per_chunk, "ids": ids}
+    if len(rules) == 1 and rules[0].expiry != "stacked":
+        return annotate(txns, rules, **options).filter("_alert").select(*alert_cols)
     plain = [r for r in rules if r.expiry != "stacked"]
-    stacked = [r for r in rules if r.expiry == "stacked"]
-    parts = []
-    if plain and not multi:
-        a = annotate(txns, plain, order=order, clock=clock, rows_per_chunk=rows_per_chunk, ids=ids)
-        parts.append(a.filter("_alert").select(*out_cols))
-    elif plain:
-        parts.append(_shared_plain_alerts(txns, plain, order=order, clock=clock,
-                                          rows_per_chunk=rows_per_chunk, ids=ids, out_cols=out_cols))
-    if stacked:
-        cols = out_cols if (not multi or len(stacked) > 1) else alert_cols
-        s = _stacked_alerts(txns, stacked, order=order, clock=clock,
-                            rows_per_chunk=rows_per_chunk, out_cols=cols, ids=ids)
-        if multi and len(stacked) == 1:
-            s = s.select(F.lit(stacked[0].name).alias("rule_name"), *alert_cols)
-        parts.append(s.select(*out_cols))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    if len(plain) < len(rules):
+        options["rows_per_chunk"] = rows_per_chunk or ROWS_PER_CHUNK
+    seqs = _shared_sequence(txns, rules, **options, out_cols=alert_cols)
+    parts = [_plain_alerts(seqs, plain, alert_cols)] if plain else []
+    parts += [_stacked_alerts(seqs, r, alert_cols) for r in rules if r.expiry == "stacked"]
+    return reduce(DataFrame.unionByName, parts).select(*(["rule_name"] if len(rules) > 1 else []), *alert_cols)

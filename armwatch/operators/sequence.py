@@ -22,6 +22,7 @@ grows until the list fits.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,6 +82,12 @@ class KeyedSequence:
                        .filter(F.col("_copy") == 1).drop("_copy"))
         self.frame = chunked
 
+    def part(self, rows: DataFrame) -> KeyedSequence:
+        """The sequences of some of the rows: ``rows`` are rows of ``frame``, possibly with more columns."""
+        found = copy(self)
+        found.frame = rows
+        return found
+
     # -- hot keys ---------------------------------------------------------
     def _hot_keys(self, df: DataFrame) -> DataFrame | None:
         o = self.order[0]

@@ -81,3 +81,11 @@ def test_copies_count_once_and_null_accounts_ignored(spark):
     rows = [(1, 1, 0.5, 0, "01003"), (1, 1, 0.5, 0, "01003"), (2, None, 0.5, 10, "01003"),
             (3, 1, 600.0, 20, "01003"), (3, 1, 600.0, 20, "01003"), (4, None, 600.0, 30, "01003")]
     assert seqs(detect(txn_frame(spark, rows), SAME_ZIP)) == [3]
+
+
+def test_several_rules_shuffle_the_rows_once(spark):
+    rows = txn_frame(spark, [(1, 7, 0.5, 0, "A"), (2, 7, 5.0, 1_000, "A"), (3, 7, 600.0, 2_000, "A")])
+    found = detect(rows, [BASIC, SAME_ZIP, BASIC.but(name="never", expiry="never")])
+    assert sorted((r.rule_name, r.seq) for r in found.collect()) == [("basic", 3), ("never", 3), ("same_zip", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and plan.index("Generate") < plan.index("RepartitionByExpression")
