@@ -157,7 +157,7 @@ def _counts(rule: Rule) -> Column:
     return is_small(F.col("amount"), rule.small_below) | is_large(F.col("amount"), rule.large_from, rule.large_inclusive)
 
 
-def _shared_sequence(txns: DataFrame, rules: list[Rule], *, order, clock: str, rows_per_chunk: int | None,
+def shared_sequence(txns: DataFrame, rules: list[Rule], *, order, clock: str, rows_per_chunk: int | None,
                      ids, out_cols: list[str]) -> KeyedSequence:
     """The rows that count under any of ``rules``, each of them once."""
     columns = dict.fromkeys(["account_id", "amount", "zip_code", *order_columns(order), *ids, *out_cols])
@@ -186,21 +186,29 @@ def _plain_alerts(seqs: KeyedSequence, rules: list[Rule], out_cols: list[str]) -
     return seqs.prior(seqs.frame, Prior(last=last)).select(F.explode(names).alias("rule_name"), *out_cols)
 
 
-def _stacked_alerts(seqs: KeyedSequence, rule: Rule, out_cols: list[str]) -> DataFrame:
+def stacked_sequence(seqs: KeyedSequence, rule: Rule) -> KeyedSequence:
+    """The rows of ``seqs`` that count under a stacked rule, as :func:`armwatch.operators.stacked.fold` takes them."""
     rows = seqs.frame.where(_counts(rule)).select(
         "*", is_small(F.col("amount"), rule.small_below).alias("_small"),
         F.lit(int(rule.window_ms)).cast("long").alias("window_ms"), F.lit(bool(rule.match_zip)).alias("match_zip"))
-    return stacked_alerts(seqs.part(rows), out_cols).select(F.lit(rule.name).alias("rule_name"), *out_cols)
+    return seqs.part(rows)
+
+
+def _stacked_alerts(seqs: KeyedSequence, rule: Rule, out_cols: list[str]) -> DataFrame:
+    return stacked_alerts(stacked_sequence(seqs, rule), out_cols).select(F.lit(rule.name).alias("rule_name"), *out_cols)
 
 
 def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
-           rows_per_chunk: int | None = None, ids=("seq",), columns=None) -> DataFrame:
+           rows_per_chunk: int | None = None, ids=("seq",), columns=None, kept: list[DataFrame] | None = None) -> DataFrame:
     """Alerts of one rule or of several rules at once.
 
     ``txns`` has the transaction columns (``seq, account_id, amount, ts_ms,
     zip_code`` and the clock column).  ``rules`` is a :class:`Rule`, a list of
     them or a rule table.  Returns one row per alerting large row with the
     alert columns (or ``columns``); with several rules also ``rule_name``.
+
+    With a list ``kept``, the rows of several rules are shuffled once and stored on the executors until the caller,
+    having written the alerts, unpersists what the list then holds.  Without it, every scan shuffles them again.
     """
     order_columns(order)
     rules = collect_rules(rules)
@@ -213,7 +221,9 @@ def detect(txns: DataFrame, rules, *, order="arrival", clock: str = "ts_ms",
     plain = [r for r in rules if r.expiry != "stacked"]
     if len(plain) < len(rules):
         options["rows_per_chunk"] = rows_per_chunk or ROWS_PER_CHUNK
-    seqs = _shared_sequence(txns, rules, **options, out_cols=alert_cols)
+    seqs = shared_sequence(txns, rules, **options, out_cols=alert_cols)
+    if kept is not None:
+        seqs.keep(kept)
     parts = [_plain_alerts(seqs, plain, alert_cols)] if plain else []
     parts += [_stacked_alerts(seqs, r, alert_cols) for r in rules if r.expiry == "stacked"]
     return reduce(DataFrame.unionByName, parts).select(*(["rule_name"] if len(rules) > 1 else []), *alert_cols)

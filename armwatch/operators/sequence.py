@@ -25,6 +25,7 @@ from __future__ import annotations
 from copy import copy
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +89,15 @@ class KeyedSequence:
         found.frame = rows
         return found
 
+    def keep(self, kept: list[DataFrame]) -> KeyedSequence:
+        """Store the sorted-out rows on the executors' disks, so that several scans share one shuffle.
+
+        ``kept`` gets what the caller has to unpersist once the results are written.
+        """
+        self.frame = self.frame.persist(StorageLevel.DISK_ONLY)
+        kept.append(self.frame)
+        return self
+
     # -- hot keys ---------------------------------------------------------
     def _hot_keys(self, df: DataFrame) -> DataFrame | None:
         o = self.order[0]
@@ -163,7 +173,8 @@ class KeyedSequence:
         for name in spec.count:
             carry_cols.append(F.sum(name).over(across).alias("_c_" + name))
         carry = summary.select(*self.keys, CHUNK, *carry_cols)
-        joined = out.join(carry, self.keys + [CHUNK], "left")
+        # One row for each chunk of a hot key: as short a list as that of the hot keys, and the rows stay where they are.
+        joined = out.join(F.broadcast(carry), self.keys + [CHUNK], "left")
         for name in spec.last:
             joined = joined.withColumn(name, F.coalesce(F.col(name), F.col("_c_" + name)))
         for name in spec.maximum:

@@ -138,7 +138,9 @@ def basic_alerts_never(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the rule table over the detailed feed in one pass; the alerts are also stored."""
     rules = collect_rules(read_rules(spark, data_dir))
-    return stored(detect(read_txn_feed(spark, data_dir), rules).select("rule_name", *ALERT_COLUMNS), "multi_rule_alerts")
+    kept: list[DataFrame] = []
+    alerts = detect(read_txn_feed(spark, data_dir), rules, kept=kept)
+    return stored(alerts.select("rule_name", *ALERT_COLUMNS), "multi_rule_alerts", kept)
 
 
 def _flags(txns: DataFrame, named_rules: dict, **kw) -> DataFrame:

@@ -89,3 +89,17 @@ def test_several_rules_shuffle_the_rows_once(spark):
     assert sorted((r.rule_name, r.seq) for r in found.collect()) == [("basic", 3), ("never", 3), ("same_zip", 3)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1 and plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
+@pytest.mark.parametrize("ids", [["seq"], ["account_id", "seq"]])
+def test_kept_rows_serve_the_scans_of_all_rules(spark, ids):
+    rules = [BASIC, SAME_ZIP, SAME_ZIP.but(name="stacked", expiry="stacked"), BASIC.but(name="basic_stacked", expiry="stacked")]
+    txns = txn_frame(spark, [(i, i % 3, 1.0 * (i % 2 * 700) + 0.5, i * 1000, "1") for i in range(300)])
+    kept = []
+    # Chunks of 40 rows split every account.
+    alerts = detect(txns, rules, order=["seq", *ids[:-1]], ids=ids, rows_per_chunk=40, kept=kept)
+    assert "RepartitionByExpression" not in alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(alerts.collect()) == sorted(detect(txns, rules).collect())
+    assert len(kept) == 1
+    for used in kept:
+        used.unpersist()
