@@ -49,16 +49,16 @@ def fan_out(txns: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Send one input to a transaction printout and, through the same-zip
     detector (no expiry, as in a bounded run), to an alert printout.
 
-    The deduplicated input is stored so that both outputs read it once.
-    With ``out_dir`` both printouts are written as text folders.
+    The deduplicated input is stored so that both outputs read it once, and so are the alerts.
+    With ``out_dir`` both printouts are written as text folders, compressed with gzip.
     """
     once = stored(distinct_deliveries(txns), "fan_out_input")
     printed = once.select(F.lit("transaction").alias("sink"), "seq", transaction_block().alias("block"))
-    alerts = detect(once, SAME_ZIP.but(expiry="never"))
+    alerts = stored(detect(once, SAME_ZIP.but(expiry="never")), "fan_out_alerts")
     alerted = alerts.select(F.lit("alert").alias("sink"), "seq", alert_block().alias("block"))
     if out_dir:
-        printed.select(F.col("block").alias("value")).write.mode("errorifexists").text(f"{out_dir}/transactions")
-        alerted.select(F.col("block").alias("value")).write.mode("errorifexists").text(f"{out_dir}/alerts")
+        printed.select(F.col("block").alias("value")).write.mode("errorifexists").text(f"{out_dir}/transactions", compression="gzip")
+        alerted.select(F.col("block").alias("value")).write.mode("errorifexists").text(f"{out_dir}/alerts", compression="gzip")
     return printed.unionByName(alerted)
 
 

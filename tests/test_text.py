@@ -7,6 +7,7 @@ import struct
 from pyspark.sql import functions as F
 
 from armwatch.functions.text import alert_log_line, double_text, transaction_echo_line
+from armwatch.plans.text import fan_out
 from tests.helpers import txn_frame
 
 
@@ -66,3 +67,14 @@ def test_transaction_echo_keeps_nulls_and_text(spark):
     assert got == [
         "Generated Transaction: DetailedTransaction{accountId=null, amount=NaN, timestamp=5, zipCode='null'}",
         "Generated Transaction: DetailedTransaction{accountId=7, amount=1.0E7, timestamp=6, zipCode=' 0211é'}"]
+
+
+def test_fan_out_detects_once_for_both_printouts(spark, tmp_path):
+    txns = txn_frame(spark, [(1, 7, 5.0, 1000, "1"), (2, 7, 600.0, 2000, "1"), (2, 7, 600.0, 2000, "1"), (3, None, 1.0, 3000, None)])
+    report = fan_out(txns, str(tmp_path / "out"))
+    assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
+    for sink, folder, seqs in (("transaction", "transactions", [1, 2, 3]), ("alert", "alerts", [2])):
+        rows = report.where(F.col("sink") == sink).orderBy("seq").collect()
+        assert [r.seq for r in rows] == seqs
+        lines = [r.value for r in spark.read.text(str(tmp_path / "out" / folder)).collect()]
+        assert sorted(lines) == sorted(line for r in rows for line in r.block.split("\n"))
