@@ -38,11 +38,14 @@ def all_source_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     history = one_history(read_txn_feed(spark, data_dir), read_basic_feed(spark, data_dir), messages)
     ids = ["source_no", "part", "number"]
     rules = collect_rules(read_rules(spark, data_dir))
-    alerts = detect(history, rules, order=["arrival_us", *ids], ids=ids, columns=[*ids, "account_id", "ts_ms", "zip_code", "amount"])
+    kept: list[DataFrame] = []
+    alerts = detect(history, rules, order=["arrival_us", *ids], ids=ids, columns=[*ids, "account_id", "ts_ms", "zip_code", "amount"], kept=kept)
     if len(rules) == 1:
         alerts = alerts.withColumn("rule_name", F.lit(rules[0].name))
     source = F.array(*map(F.lit, SOURCES))[F.col("source_no")]
     txn_id = F.when(source == "topic", F.concat_ws(":", "part", "number")).otherwise(F.col("number").cast("string"))
     named = alerts.select("rule_name", source.alias("source"), txn_id.alias("txn_id"), "account_id", "ts_ms", "zip_code", "amount")
     named.write.parquet(f"{out_dir}/alerts")
+    for used in kept:
+        used.unpersist()
     return spark.read.schema(named.schema).parquet(f"{out_dir}/alerts")
