@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armwatch.functions.amounts import is_large, is_small
-from armwatch.operators.detect import detect, order_columns, sequence
+from armwatch.operators.detect import detect, order_columns, shared_sequence, stacked_sequence
 from armwatch.operators.stacked import ROWS_PER_CHUNK, final_states, fold, hits
 from armwatch.rules import Rule
 from armwatch.streaming.tables import KeyedTable
@@ -107,13 +107,15 @@ class LiveDetector:
         if self.plain:
             rows = self._with_carried(fresh, self.armed["armed"], number).persist()
             kept.append(rows)
-            found.append(self._alerts(rows))
+            found.append(self._alerts(rows, kept))
             changes.append((self.armed["armed"], self._last_rows(rows, horizon)))
         for rule in self.stacked:
             table = self.armed[f"deadlines-{rule.name}"]
             rows = self._with_carried(fresh, table, number)
-            folded = fold(sequence(rows, [rule], order=self.order, clock=self.clock, ids=self.ids,
-                                   rows_per_chunk=self.rows_per_chunk or ROWS_PER_CHUNK), [*self.columns, CARRIED]).persist()
+            columns = [*self.columns, CARRIED]
+            seqs = shared_sequence(rows, [rule], order=self.order, clock=self.clock, ids=self.ids, out_cols=columns,
+                                   rows_per_chunk=self.rows_per_chunk or ROWS_PER_CHUNK).keep(kept)
+            folded = fold(stacked_sequence(seqs, rule), columns).persist()
             kept.append(folded)
             found.append(hits(folded).where(~F.col(CARRIED)).select(F.lit(rule.name).alias("rule_name"), *self.columns))
             known = rows.where(CARRIED).select("account_id", F.col(CARRIED).alias("known")).distinct()
@@ -140,9 +142,9 @@ class LiveDetector:
         touched = before.join(fresh.select("account_id").distinct(), "account_id", "left_semi")
         return fresh.unionByName(touched.select(F.inline("rows")).withColumn(CARRIED, F.lit(True)))
 
-    def _alerts(self, rows: DataFrame) -> DataFrame:
+    def _alerts(self, rows: DataFrame, kept: list[DataFrame]) -> DataFrame:
         alerts = detect(rows, self.plain, order=self.order, clock=self.clock, ids=self.ids,
-                        columns=[*self.columns, CARRIED], rows_per_chunk=self.rows_per_chunk)
+                        columns=[*self.columns, CARRIED], rows_per_chunk=self.rows_per_chunk, kept=kept)
         if len(self.plain) == 1:
             alerts = alerts.withColumn("rule_name", F.lit(self.plain[0].name))
         return alerts.where(~F.col(CARRIED)).select("rule_name", *self.columns)

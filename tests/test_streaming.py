@@ -13,7 +13,7 @@ from armwatch.plans import alerts
 from armwatch.operators.detect import detect
 from armwatch.plans import streams
 from armwatch.plans.streams import run_same_zip_alert_stream, run_topic_alert_stream
-from armwatch.rules import SAME_ZIP
+from armwatch.rules import BASIC, SAME_ZIP
 from armwatch.schema import ALERT_SCHEMA, TXN_FEED
 from armwatch.streaming.jobs import StreamPaths
 from armwatch.streaming.live import LiveDetector
@@ -192,3 +192,16 @@ def test_armed_state_changes_between_batches(spark):
         detector.detect(txn_frame(spark, rows), number, lambda df: df.count())
     changes = streams.armed_state_changes(spark, work, 1).select("account_id", "was_armed_by", "armed_by").collect()
     assert sorted(map(tuple, changes)) == [(7, 1, None), (9, None, 4)]
+
+
+def test_live_rules_scan_kept_rows(spark):
+    rules = [BASIC, SAME_ZIP, SAME_ZIP.but(name="stacked", expiry="stacked")]
+    detector, plans, found = LiveDetector(rules, tempfile.mkdtemp(prefix="live-"), TXN_FEED, columns=["seq"]), [], []
+
+    def publish(alerts):
+        plans.append(alerts._jdf.queryExecution().optimizedPlan().toString())
+        found.extend((r.rule_name, r.seq) for r in alerts.collect())
+
+    detector.detect(txn_frame(spark, [(1, 1, 0.5, 0, "1"), (2, 1, 600.0, 1000, "1")]), 0, publish)
+    assert sorted(found) == [("basic", 2), ("same_zip", 2), ("stacked", 2)]
+    assert "RepartitionByExpression" not in plans[0]
