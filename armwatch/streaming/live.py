@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armwatch.functions.amounts import is_large, is_small
-from armwatch.operators.detect import detect, order_columns, shared_sequence, stacked_sequence
+from armwatch.operators.detect import order_columns, plain_alerts, shared_sequence, stacked_sequence
+from armwatch.operators.sequence import KeyedSequence
 from armwatch.operators.stacked import ROWS_PER_CHUNK, final_states, fold, hits
 from armwatch.rules import Rule
 from armwatch.streaming.tables import KeyedTable
@@ -105,16 +106,16 @@ class LiveDetector:
             horizon = None if latest is None else latest - self.max_lateness_ms
         found, changes, kept = [], [], [fresh]
         if self.plain:
-            rows = self._with_carried(fresh, self.armed["armed"], number).persist()
-            kept.append(rows)
-            found.append(self._alerts(rows, kept))
-            changes.append((self.armed["armed"], self._last_rows(rows, horizon)))
+            # The state is taken from the same rows as the alerts: they lie together by account already.
+            seqs = self._sequence(self._with_carried(fresh, self.armed["armed"], number), self.plain,
+                                  list(dict.fromkeys([*self.columns, *self.row.fieldNames(), CARRIED])), self.rows_per_chunk).keep(kept)
+            found.append(plain_alerts(seqs, self.plain, [*self.columns, CARRIED]).where(~F.col(CARRIED)).select("rule_name", *self.columns))
+            changes.append((self.armed["armed"], self._last_rows(seqs, horizon)))
         for rule in self.stacked:
             table = self.armed[f"deadlines-{rule.name}"]
             rows = self._with_carried(fresh, table, number)
             columns = [*self.columns, CARRIED]
-            seqs = shared_sequence(rows, [rule], order=self.order, clock=self.clock, ids=self.ids, out_cols=columns,
-                                   rows_per_chunk=self.rows_per_chunk or ROWS_PER_CHUNK).keep(kept)
+            seqs = self._sequence(rows, [rule], columns, self.rows_per_chunk or ROWS_PER_CHUNK).keep(kept)
             folded = fold(stacked_sequence(seqs, rule), columns).persist()
             kept.append(folded)
             found.append(hits(folded).where(~F.col(CARRIED)).select(F.lit(rule.name).alias("rule_name"), *self.columns))
@@ -142,14 +143,10 @@ class LiveDetector:
         touched = before.join(fresh.select("account_id").distinct(), "account_id", "left_semi")
         return fresh.unionByName(touched.select(F.inline("rows")).withColumn(CARRIED, F.lit(True)))
 
-    def _alerts(self, rows: DataFrame, kept: list[DataFrame]) -> DataFrame:
-        alerts = detect(rows, self.plain, order=self.order, clock=self.clock, ids=self.ids,
-                        columns=[*self.columns, CARRIED], rows_per_chunk=self.rows_per_chunk, kept=kept)
-        if len(self.plain) == 1:
-            alerts = alerts.withColumn("rule_name", F.lit(self.plain[0].name))
-        return alerts.where(~F.col(CARRIED)).select("rule_name", *self.columns)
+    def _sequence(self, rows: DataFrame, rules: list[Rule], columns: list[str], rows_per_chunk: int | None) -> KeyedSequence:
+        return shared_sequence(rows, rules, order=self.order, clock=self.clock, ids=self.ids, out_cols=columns, rows_per_chunk=rows_per_chunk)
 
-    def _last_rows(self, rows: DataFrame, horizon: int | None) -> DataFrame:
+    def _last_rows(self, seqs: KeyedSequence, horizon: int | None) -> DataFrame:
         """account_id, rows: each account's last row under every pair of amount bounds; null if none of them arms it."""
         row, position, amount = F.struct(*self.row.fieldNames()), F.struct(*self.order), F.col("amount")
         last, armed = [], F.lit(False)
@@ -161,7 +158,7 @@ class LiveDetector:
             if horizon is not None and all(r.expiry == "refresh" for r in same):
                 alive = alive & (F.col(f"last_{i}.{self.clock}") + max(r.window_ms for r in same) > horizon)
             armed = armed | alive
-        found = rows.groupBy("account_id").agg(*last, F.max(CARRIED).alias("known"))
+        found = seqs.frame.groupBy("account_id").agg(*last, F.max(CARRIED).alias("known"))
         distinct = F.array_distinct(F.array_compact(F.array(*[f"last_{i}" for i in range(len(last))])))
         return found.select("account_id", F.when(armed, distinct).alias("rows"), "known").where("rows is not null or known")
 

@@ -16,7 +16,7 @@ from armwatch.plans.streams import run_same_zip_alert_stream, run_topic_alert_st
 from armwatch.rules import BASIC, SAME_ZIP
 from armwatch.schema import ALERT_SCHEMA, TXN_FEED
 from armwatch.streaming.jobs import StreamPaths
-from armwatch.streaming.live import LiveDetector
+from armwatch.streaming.live import Deliveries, LiveDetector
 from armwatch.streaming.tables import read_batches
 from tests.helpers import txn_frame
 
@@ -205,3 +205,14 @@ def test_live_rules_scan_kept_rows(spark):
     detector.detect(txn_frame(spark, [(1, 1, 0.5, 0, "1"), (2, 1, 600.0, 1000, "1")]), 0, publish)
     assert sorted(found) == [("basic", 2), ("same_zip", 2), ("stacked", 2)]
     assert "RepartitionByExpression" not in plans[0]
+
+
+def test_first_batch_is_not_shuffled_to_look_for_repeats(spark):
+    deliveries = Deliveries(tempfile.mkdtemp(prefix="live-"), ["seq"], TXN_FEED)
+    first = txn_frame(spark, [(1, 1, 0.5, 0, "1"), (70, 1, 600.0, 1000, "1")])
+    new = deliveries.first_time(first, 0)
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.seq for r in new.collect()) == [1, 70]
+    deliveries.remember(first, 0)
+    later = txn_frame(spark, [(70, 1, 600.0, 1000, "1"), (71, 1, 0.5, 2000, "1")])
+    assert [r.seq for r in deliveries.first_time(later, 1).collect()] == [71]
